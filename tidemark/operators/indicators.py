@@ -161,15 +161,19 @@ def wilder_rsi_columns(gain: str = "wilder_gain", loss: str = "wilder_loss"):
     return rs, rsi
 
 
-def rsi_rows(smoothed: DataFrame, period: int = 14) -> DataFrame:
-    """The RSI fact rows: four indicators, NULL while the frame is still filling."""
+def rsi_rows(smoothed: DataFrame, period: int = 14, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The RSI fact rows: four indicators, NULL while the frame is still filling.
+
+    ``extra`` columns of the input are passed through after the indicators.
+    """
     ready = F.col("period_check") >= period
     s_rs, s_rsi = sma_rsi_columns()
     w_rs, w_rsi = wilder_rsi_columns()
     return smoothed.select(
         "trade_date", "ticker",
         F.when(ready, s_rs).alias("sma_rs"), F.when(ready, s_rsi).alias("sma_rsi"),
-        F.when(ready, w_rs).alias("wilder_rs"), F.when(ready, w_rsi).alias("wilder_rsi"))
+        F.when(ready, w_rs).alias("wilder_rs"), F.when(ready, w_rsi).alias("wilder_rsi"),
+        *extra)
 
 
 def label_signal(rsi: str = "sma_rsi", low: float = 30, high: float = 70):
