@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import cents, whole
 from tidemark.functions.regimes import classify
 from tidemark.operators.asof import asof_join
-from tidemark.operators.cleaning import clean_bars, conform_bars, latest_bars, newest_per_key
+from tidemark.operators.cleaning import (clean_bars, conform_bars, latest_bars, newest_per_key,
+                                         rejected_bars)
 from tidemark.operators.intervals import interval_join
 from tidemark.operators.runs import run_ids, summarize_runs
 from tidemark.plans import settings
@@ -114,6 +115,26 @@ def mart_of(raw_bars: DataFrame, index_raw: DataFrame, thresholds: DataFrame,
 
 # --------------------------------------------------------------- named jobs
 
+def conform_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw bars typed as cents, every row kept."""
+    return conform_bars(tables.stock_bars(spark, data_dir))
+
+
+def clean_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plausible bars; repeats and reloads stay."""
+    return clean_of(tables.stock_bars(spark, data_dir))
+
+
+def rejected_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars cleaning drops, each with the first rule it breaks."""
+    return rejected_bars(conform_bars(tables.stock_bars(spark, data_dir)), settings.CLEAN_AS_OF)
+
+
+def latest_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean bar per (trade_date, ticker): the newest delivery."""
+    return latest_of(tables.stock_bars(spark, data_dir))
+
+
 def index_with_threshold_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each index day with a close and the threshold version in force that day."""
     _, index_raw, thresholds = load_inputs(spark, data_dir)
