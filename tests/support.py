@@ -25,7 +25,7 @@ def duck_rows(sql: str, folder: str) -> pd.DataFrame:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.to_pandas(date_as_object=True)
 
 
@@ -37,7 +37,7 @@ def _norm(v):
     if v is pd.NaT:
         return None
     if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().isoformat(sep=" ")
     if isinstance(v, dt.datetime):
@@ -52,7 +52,17 @@ def _norm(v):
 def normalized(rows: pd.DataFrame, columns=None) -> list[tuple]:
     cols = list(columns or rows.columns)
     out = [tuple(_norm(v) for v in rec) for rec in rows[cols].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda t: tuple((x is not None, str(type(x)), x) for x in t))
+
+    def key(t):
+        return tuple((x is not None, str(type(x)), round(x, 4) if isinstance(x, float) else x)
+                     for x in t)
+    return sorted(out, key=key)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def spark_rows(df) -> pd.DataFrame:
@@ -65,5 +75,6 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns=None)
     assert list(actual.columns[:len(cols)]) == cols or set(cols) <= set(actual.columns)
     a, e = normalized(actual, cols), normalized(expected, cols)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
-    diffs = [(x, y) for x, y in zip(a, e) if x != y]
+    diffs = [(x, y) for x, y in zip(a, e)
+             if len(x) != len(y) or not all(_same(p, q) for p, q in zip(x, y))]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
