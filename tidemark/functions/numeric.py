@@ -8,8 +8,12 @@ reach cents through one rule, applied wherever the jobs round:
 The multiplication is done in double precision on purpose; it decides
 ties the same way wherever the rule is applied, which a direct decimal
 cast does not (1.005 would become 1.01 by cast but 1.00 by this rule).
-Spark's ``round`` on a double rounds half away from zero, so the rule stays
-a JVM-side expression inside whole-stage code generation.
+
+The rounding is written with ``floor`` on the exact double (``a - floor(a)``
+is exact), which equals rounding half away from zero and avoids a
+``BigDecimal`` per value; the whole number of cents then becomes a decimal
+by an exact multiplication with 0.01.  Everything stays a JVM-side
+expression inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -25,10 +29,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def round_half_away(v: Column) -> Column:
+    """Whole number (bigint) nearest to a double, halves away from zero."""
+    a = F.abs(v)
+    f = F.floor(a)
+    return F.when(a - f >= 0.5, f + 1).otherwise(f) * F.signum(v).cast("long")
+
+
+def cent_units_of(x: Column | str) -> Column:
+    """Whole number of cents of a number by the double-precision rule."""
+    return round_half_away(_col(x).cast("double") * F.lit(100.0))
+
+
 def cents(x: Column | str) -> Column:
     """Round a number to cents by the double-precision rule; NULL stays NULL."""
-    v = _col(x).cast("double")
-    return (F.round(v * F.lit(100.0), 0) / F.lit(100.0)).cast(CENTS)
+    return from_cent_units(cent_units_of(x))
 
 
 def whole(x: Column | str) -> Column:
@@ -42,8 +57,8 @@ def to_cent_units(x: Column | str) -> Column:
 
 
 def from_cent_units(x: Column | str) -> Column:
-    """Inverse of :func:`to_cent_units`, exact."""
-    return (_col(x).cast("decimal(20,0)") / F.lit(100)).cast(CENTS)
+    """Inverse of :func:`to_cent_units`, exact (up to 10^16 cents)."""
+    return (_col(x).cast("decimal(16,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(CENTS)
 
 
 def ratio(num: Column | str, den: Column | str) -> Column:

@@ -28,11 +28,15 @@ def conform_bars(raw: DataFrame) -> DataFrame:
     """Type raw bars as cents: prices and volume become ``decimal(18,2)``.
 
     One row per input row; keys, ticker text and load time are untouched.
+
+    The cent values are produced by a one-element ``inline`` generator, so
+    each is computed once per row.  A plain projection would be inlined by
+    the optimizer into every cleaning rule that reads it (about fifteen
+    roundings per row instead of five).  Keys and load time stay outside the
+    generator, so filters on them still reach the Parquet scan.
     """
-    return raw.select(
-        "trade_date", "ticker",
-        *[cents(c).alias(c) for c in VALUE_COLUMNS],
-        "loaded_at")
+    once = F.inline(F.array(F.struct(*[cents(c).alias(c) for c in VALUE_COLUMNS])))
+    return raw.select("trade_date", "ticker", "loaded_at", once).select(*BAR_COLUMNS)
 
 
 def bar_rules(as_of: str | _dt.datetime) -> list[tuple[str, Column]]:
