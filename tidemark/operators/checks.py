@@ -106,6 +106,9 @@ def enforce_contract(df: DataFrame, declared: T.StructType, not_null, table_name
     problems = schema_mismatches(df, declared)
     if problems:
         raise ContractError(f"{table_name}: " + "; ".join(problems))
+    if not not_null:
+        return df.sparkSession.createDataFrame(
+            [], "table_name string, column_name string, null_rows bigint")
     counts = null_counts(df, table_name, list(not_null))
     if mode == "error":
         broken = [r for r in counts.collect() if r["null_rows"]]

@@ -18,6 +18,8 @@ length of the calendar, not by the size of the table.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -70,46 +72,61 @@ def moving_average(df: DataFrame, cols, by=("ticker",), order=("rn",), period: i
 
 def _round_half_away(v: float) -> int:
     """Round a non-negative double to a whole number, halves away from zero, exactly."""
-    f = np.floor(v)
-    return int(f) + (1 if v - f >= 0.5 else 0)
+    f = math.floor(v)
+    return f + 1 if v - f >= 0.5 else f
 
 
 def wilder_step(prev_cents: int, x_cents: int, period: int = 14) -> int:
-    """One Wilder step in cents: cents((period-1) * prev + x) / period) by the cent rule."""
-    d = ((period - 1) * prev_cents + x_cents) / 100.0      # exact decimal, then double
-    return _round_half_away((d / period) * 100.0)
+    """One Wilder step in cents: cents(((period-1) * prev + x) / period) by the cent rule.
+
+    ``(period-1) * prev + x`` is exact in cents; it is converted to double
+    (``/ 100``), divided by ``period`` and rounded back to cents.
+    """
+    v = (((period - 1) * prev_cents + x_cents) / 100.0) / period * 100.0
+    f = math.floor(v)
+    return f + 1 if v - f >= 0.5 else f
 
 
 def wilder_series(seed_gain: int, seed_loss: int, gains, losses, period: int = 14):
     """Wilder averages (in cents) of one series, starting from seeds at the first row."""
     n = len(gains)
-    wg = np.empty(n, dtype=np.int64)
-    wl = np.empty(n, dtype=np.int64)
+    wg = [0] * n
+    wl = [0] * n
     g, l = seed_gain, seed_loss
+    k = period - 1
+    floor = math.floor
     for i in range(n):
-        if i > 0:
-            g = wilder_step(g, int(gains[i]), period)
-            l = wilder_step(l, int(losses[i]), period)
-        wg[i], wl[i] = g, l
+        if i:
+            v = ((k * g + gains[i]) / 100.0) / period * 100.0
+            f = floor(v)
+            g = f + 1 if v - f >= 0.5 else f
+            v = ((k * l + losses[i]) / 100.0) / period * 100.0
+            f = floor(v)
+            l = f + 1 if v - f >= 0.5 else f
+        wg[i] = g
+        wl[i] = l
     return wg, wl
 
 
 def _wilder_group(period: int, carry: list[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("rn", kind="stable")
-        start = pdf["rn"].to_numpy() >= period
-        wg = np.zeros(len(pdf), dtype=np.int64)
-        wl = np.zeros(len(pdf), dtype=np.int64)
+        rn = pdf["rn"].to_numpy()
+        if len(rn) > 1 and (np.diff(rn) < 0).any():
+            pdf = pdf.iloc[np.argsort(rn, kind="stable")]
+            rn = pdf["rn"].to_numpy()
+        start = rn >= period
+        out = pdf[carry].copy()
+        wg = pd.array([None] * len(pdf), dtype="Int64")
+        wl = pd.array([None] * len(pdf), dtype="Int64")
         if start.any():
             first = int(np.argmax(start))
             g, l = wilder_series(int(pdf["sma_gain_c"].iat[first]), int(pdf["sma_loss_c"].iat[first]),
-                                 pdf["gain_c"].to_numpy()[first:], pdf["loss_c"].to_numpy()[first:],
-                                 period)
-            wg[first:], wl[first:] = g, l
-        out = pdf[carry].copy()
-        out["wilder_gain_c"] = pd.array(np.where(start, wg, 0)).astype("Int64")
-        out["wilder_loss_c"] = pd.array(np.where(start, wl, 0)).astype("Int64")
-        out.loc[~start, ["wilder_gain_c", "wilder_loss_c"]] = pd.NA
+                                 pdf["gain_c"].to_numpy()[first:].tolist(),
+                                 pdf["loss_c"].to_numpy()[first:].tolist(), period)
+            wg[first:] = g
+            wl[first:] = l
+        out["wilder_gain_c"] = wg
+        out["wilder_loss_c"] = wl
         return out
     return run
 
@@ -121,21 +138,27 @@ def wilder_smooth(sma: DataFrame, by: str = "ticker", period: int = 14,
     Input: an SMA table (``rn``, ``gain``, ``loss``, ``sma_gain``, ``sma_loss``
     per series).  The seed at row ``period`` is the simple average there;
     later rows apply :func:`wilder_step`.  Cent values cross into Python as
-    exact integers.  Output: ``by``, ``rn``, the ``keep`` columns, ``gain``,
-    ``loss``, ``sma_gain``, ``sma_loss``, ``wilder_gain``, ``wilder_loss``.
-    The grouped function runs in the partitioning the series windows already
-    produced, so it adds no shuffle.
+    exact integers and dates as day numbers.  Output: ``by``, ``rn``, the
+    ``keep`` columns, ``gain``, ``loss``, ``sma_gain``, ``sma_loss``,
+    ``wilder_gain``, ``wilder_loss``.  The grouped function runs in the
+    partitioning the series windows already produced, so it adds no shuffle.
     """
     cent_cols = ["gain", "loss", "sma_gain", "sma_loss"]
-    slim = sma.select(F.col(by).alias("_series"), "rn", *keep,
+    dates = [c for c in keep if isinstance(sma.schema[c].dataType, T.DateType)]
+    decimals = [c for c in keep if isinstance(sma.schema[c].dataType, T.DecimalType)]
+    passed = [F.unix_date(c).alias(c) if c in dates else
+              (to_cent_units(c).alias(c) if c in decimals else F.col(c)) for c in keep]
+    slim = sma.select(F.col(by).alias("_series"), "rn", *passed,
                       *[to_cent_units(c).alias(c + "_c") for c in cent_cols])
     carry = ["_series", "rn", *keep] + [c + "_c" for c in cent_cols]
     schema = T.StructType([slim.schema[c] for c in carry] + [
         T.StructField("wilder_gain_c", T.LongType()), T.StructField("wilder_loss_c", T.LongType())])
     ship_package(sma.sparkSession)
     smoothed = slim.groupBy("_series").applyInPandas(_wilder_group(period, carry), schema)
+    restored = [F.date_from_unix_date(c).alias(c) if c in dates else
+                (from_cent_units(c).alias(c) if c in decimals else F.col(c)) for c in keep]
     return smoothed.select(
-        F.col("_series").alias(by), "rn", *keep,
+        F.col("_series").alias(by), "rn", *restored,
         *[from_cent_units(c + "_c").alias(c) for c in cent_cols],
         from_cent_units("wilder_gain_c").alias("wilder_gain"),
         from_cent_units("wilder_loss_c").alias("wilder_loss"))

@@ -98,23 +98,29 @@ class KeyedTable:
          .partitionBy(PARTITION).parquet(self.path))
 
     def merge(self, batch: DataFrame) -> None:
-        """Upsert ``batch`` on the table's keys, touching only the batch's months."""
+        """Upsert ``batch`` on the table's keys, touching only the batch's months.
+
+        The batch is staged (written once) first, so the guards, the month
+        list and the merge all read the staged rows instead of recomputing
+        the batch's lineage.
+        """
+        self._version += 1
+        if self.exists():
+            check_schema_drift(self.read(), batch)
+        staged_path = f"{self.path}__batch_{self._version}"
+        _with_month(batch, self.time).write.mode("overwrite").parquet(staged_path)
+        staged = self.spark.read.parquet(staged_path)
+        check_unique_keys(staged, self.keys)
         if not self.exists():
-            check_unique_keys(batch, self.keys)
-            self.overwrite(batch)
+            self.overwrite(staged.drop(PARTITION))
             return
-        target = self.read()
-        check_schema_drift(target, batch)
-        check_unique_keys(batch, self.keys)
-        staged_batch = _with_month(batch, self.time)
-        months = [r[0] for r in staged_batch.select(PARTITION).distinct().collect()]
+        months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
         if not months:
             return
         touched = (self.spark.read.option("basePath", self.path).parquet(self.path)
                    .filter(F.col(PARTITION).isin(months)))
-        merged = merge_upsert(touched, staged_batch.select(*touched.columns), self.keys)
-        self._version += 1
-        staging = f"{self.path}__staging_{self._version}"
+        merged = merge_upsert(touched, staged.select(*touched.columns), self.keys)
+        staging = f"{self.path}__merged_{self._version}"
         merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
         (self.spark.read.option("basePath", staging).parquet(staging)
          .select(*touched.columns).write.mode("overwrite")

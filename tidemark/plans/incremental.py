@@ -32,13 +32,30 @@ def rsi_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, KEYS)
 
 
+def _publish(table: KeyedTable, df: DataFrame, declared, not_null, name: str,
+             mode: str) -> DataFrame:
+    """Check a full refresh against its contract, then replace the table.
+
+    The schema is compared before anything runs.  The rows are staged once,
+    the not-null constraints are counted on the staged rows (raising in
+    ``error`` mode), and only then is the table replaced.  Returns the
+    not-null counts.
+    """
+    checks.enforce_contract(df, declared, (), name, mode="warn")
+    staged_path = table.path + "__refresh"
+    df.write.mode("overwrite").parquet(staged_path)
+    staged = table.spark.read.parquet(staged_path)
+    counts = checks.enforce_contract(staged, declared, not_null, name, mode=mode)
+    table.overwrite(staged)
+    return counts
+
+
 def refresh_mart(table: KeyedTable, raw: DataFrame, index_raw: DataFrame,
-                 thresholds: DataFrame) -> None:
-    """Full refresh of the regime mart: schema checked, then overwritten."""
+                 thresholds: DataFrame) -> DataFrame:
+    """Full refresh of the regime mart: schema checked, NULLs reported, then overwritten."""
     mart = regimes.mart_of(raw, index_raw, thresholds)
-    checks.enforce_contract(mart, schemas.REGIME_MART, schemas.REGIME_MART_NOT_NULL,
-                            "regime_mart", mode="warn")
-    table.overwrite(mart)
+    return _publish(table, mart, schemas.REGIME_MART, schemas.REGIME_MART_NOT_NULL,
+                    "regime_mart", "warn")
 
 
 def extend_mart(table: KeyedTable, raw: DataFrame, index_raw: DataFrame,
@@ -50,12 +67,11 @@ def extend_mart(table: KeyedTable, raw: DataFrame, index_raw: DataFrame,
     table.merge(batch)
 
 
-def refresh_rsi(table: KeyedTable, raw: DataFrame) -> None:
+def refresh_rsi(table: KeyedTable, raw: DataFrame) -> DataFrame:
     """Full refresh of the RSI table; refuses NULL keys or a changed schema."""
     facts = rsi.rsi_of(regimes.latest_of(raw))
-    checks.enforce_contract(facts, schemas.RSI_FACT, schemas.RSI_FACT_NOT_NULL, "rsi_fact",
-                            mode="warn")
-    table.overwrite(facts)
+    return _publish(table, facts, schemas.RSI_FACT, schemas.RSI_FACT_NOT_NULL, "rsi_fact",
+                    "error")
 
 
 def extend_rsi(table: KeyedTable, raw: DataFrame,
@@ -70,15 +86,20 @@ def _before_cutoff(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("loaded_at") < ts_ntz(settings.INCREMENTAL_CUTOFF))
 
 
-def _two_run_mart(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _two_run_mart(spark: SparkSession, data_dir: str, keep_before: bool = False):
+    """(profile of run 1's table or None, table after run 2)."""
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
     ws = new_workspace(spark, "regime_mart")
-    before = mart_table(spark, f"{ws}/before")
-    refresh_mart(before, _before_cutoff(raw), index_raw, thresholds)
-    after = mart_table(spark, f"{ws}/mart")
-    refresh_mart(after, _before_cutoff(raw), index_raw, thresholds)
-    extend_mart(after, raw, index_raw, thresholds)
-    return before.read(), after.read()
+    mart = mart_table(spark, f"{ws}/mart")
+    refresh_mart(mart, _before_cutoff(raw), index_raw, thresholds)
+    before = None
+    if keep_before:
+        before = mart.read().agg(F.count(F.lit(1)).alias("rows_before"),
+                                 F.max("trade_date").alias("latest_before"))
+        before.write.parquet(f"{ws}/before_profile")
+        before = spark.read.parquet(f"{ws}/before_profile")
+    extend_mart(mart, raw, index_raw, thresholds)
+    return before, mart.read()
 
 
 # --------------------------------------------------------------- named jobs
@@ -98,15 +119,14 @@ def regime_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and latest date of the mart before and after an incremental run."""
-    before, after = _two_run_mart(spark, data_dir)
-    both = (before.select("trade_date", F.lit(0).alias("_side"))
-            .unionByName(after.select("trade_date", F.lit(1).alias("_side"))))
-    is_before, is_after = F.col("_side") == 0, F.col("_side") == 1
-    return both.agg(
-        F.count_if(is_before).alias("rows_before"), F.count_if(is_after).alias("rows_after"),
-        (F.count_if(is_after) - F.count_if(is_before)).alias("rows_added"),
-        F.max(F.when(is_before, F.col("trade_date"))).alias("latest_before"),
-        F.max(F.when(is_after, F.col("trade_date"))).alias("latest_after"))
+    before, after = _two_run_mart(spark, data_dir, keep_before=True)
+    after_profile = after.agg(F.count(F.lit(1)).alias("rows_after"),
+                              F.max("trade_date").alias("latest_after"))
+    # Both sides are single-row profiles; they are placed side by side by position.
+    both = before.withColumn("_k", F.lit(1)).join(after_profile.withColumn("_k", F.lit(1)), "_k")
+    return both.select("rows_before", "rows_after",
+                       (F.col("rows_after") - F.col("rows_before")).alias("rows_added"),
+                       "latest_before", "latest_after")
 
 
 def increment_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tidemark.functions.literals import as_date, ts_ntz
 from tidemark.functions.regimes import REGIMES
 from tidemark.operators import checks
 from tidemark.operators import indicators as ind
+from tidemark.operators.cleaning import latest_bars
 from tidemark.plans import regimes, rsi, settings
 from tidemark.workspace import new_workspace
 
@@ -34,27 +35,29 @@ def _in_range(lo: str, v: str, hi: str) -> Column:
 
 
 def silver_gold_tables(spark: SparkSession, raw, index_raw, thresholds, folder: str) -> dict:
-    """Build and store every silver and gold table the suite checks."""
-    built = {
-        "clean_bars": regimes.clean_of(raw),
-        "index_with_versions": regimes.index_with_versions(index_raw, thresholds),
-    }
-    latest = regimes.latest_of(raw)
-    smoothed = ind.wilder_smooth(rsi.sma_of(rsi.price_changes_of(latest)),
-                                 keep=("trade_date", "period_check", "close", "delta"))
-    built["rsi_series"] = smoothed
-    built["rsi_fact"] = ind.rsi_rows(smoothed)
+    """Build and store every silver and gold table the suite checks.
+
+    Each table is computed from the stored table before it, so nothing is
+    computed twice: clean bars, newest bars, the RSI series, then the RSI
+    fact and the mart.
+    """
     out = {}
-    for name, df in built.items():
+
+    def store(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         out[name] = spark.read.parquet(f"{folder}/{name}")
-    out["daily_regimes"] = regimes.daily_regimes_of(out["index_with_versions"])
-    periods = regimes.regime_periods_of(out["daily_regimes"])
-    periods.write.mode("overwrite").parquet(f"{folder}/regime_periods")
-    out["regime_periods"] = spark.read.parquet(f"{folder}/regime_periods")
-    mart = regimes.mart_rows(regimes.latest_of(raw), out["regime_periods"])
-    mart.write.mode("overwrite").parquet(f"{folder}/regime_mart")
-    out["regime_mart"] = spark.read.parquet(f"{folder}/regime_mart")
+        return out[name]
+
+    clean = store("clean_bars", regimes.clean_of(raw))
+    latest = store("latest_bars", latest_bars(clean))
+    versioned = store("index_with_versions", regimes.index_with_versions(index_raw, thresholds))
+    out["daily_regimes"] = regimes.daily_regimes_of(versioned)
+    periods = store("regime_periods", regimes.regime_periods_of(out["daily_regimes"]))
+    series = store("rsi_series", ind.wilder_smooth(
+        rsi.sma_of(rsi.price_changes_of(latest)),
+        keep=("trade_date", "period_check", "close", "delta")))
+    store("rsi_fact", ind.rsi_rows(series))
+    store("regime_mart", regimes.mart_rows(latest, periods))
     out["regime_thresholds"] = thresholds
     return out
 

@@ -22,6 +22,7 @@ from tidemark.operators.intervals import interval_join
 from tidemark.operators.runs import run_ids, summarize_runs
 from tidemark.plans import settings
 from tidemark.sources import tables
+from tidemark.workspace import shared_dir
 
 VERSION_COLUMNS = ("version_id", "version_name", "complacent_max", "normal_max",
                    "elevated_max", "effective_date")
@@ -104,8 +105,14 @@ def latest_of(raw_bars: DataFrame, as_of: str = settings.CLEAN_AS_OF) -> DataFra
     return latest_bars(clean_of(raw_bars, as_of))
 
 
-def periods_of(index_raw: DataFrame, thresholds: DataFrame) -> DataFrame:
-    return regime_periods_of(daily_regimes_of(index_with_versions(index_raw, thresholds)))
+def periods_of(index_raw: DataFrame, thresholds: DataFrame, materialize: bool = True) -> DataFrame:
+    """Regime periods of an index; checkpointed once (one row per period, a small table)
+    so the size check and the join that use it do not recompute the index pipeline."""
+    periods = regime_periods_of(daily_regimes_of(index_with_versions(index_raw, thresholds)))
+    if materialize:
+        shared_dir(periods.sparkSession)
+        periods = periods.checkpoint(eager=True)
+    return periods
 
 
 def mart_of(raw_bars: DataFrame, index_raw: DataFrame, thresholds: DataFrame,
@@ -150,7 +157,7 @@ def daily_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def regime_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken periods of one regime over the index days."""
     _, index_raw, thresholds = load_inputs(spark, data_dir)
-    return periods_of(index_raw, thresholds)
+    return periods_of(index_raw, thresholds, materialize=False)
 
 
 def regime_mart(spark: SparkSession, data_dir: str) -> DataFrame:

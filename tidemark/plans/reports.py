@@ -117,11 +117,20 @@ def preview_bars(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def stress_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RSI signals of bars on elevated and crisis days, newest first."""
+    """RSI signals of bars on elevated and crisis days.
+
+    The rows are not globally sorted here: a range-partitioned sort samples
+    its input first, which would run the whole RSI pipeline twice.  Apply
+    :func:`newest_first` where the report is displayed.
+    """
     tagged = _tagged_signals(spark, data_dir)
     return (tagged.filter(F.col("regime").isin(*STRESS_REGIMES))
-            .select("trade_date", "ticker", "close", "regime", "sma_rsi", "wilder_rsi", "signal")
-            .orderBy(F.col("trade_date").desc(), "ticker"))
+            .select("trade_date", "ticker", "close", "regime", "sma_rsi", "wilder_rsi", "signal"))
+
+
+def newest_first(report: DataFrame) -> DataFrame:
+    """Presentation order of the signal reports: newest day first, then ticker."""
+    return report.orderBy(F.col("trade_date").desc(), "ticker")
 
 
 def signal_counts_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:

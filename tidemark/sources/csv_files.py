@@ -14,10 +14,12 @@ TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV files with one header line each and no row index; NULL is an empty field.
 
-    Text holding a comma, quote or line break is quoted, doubles keep every
-    digit and timestamps keep microseconds, so the files read back exactly.
+    Text holding a comma, quote or line break is quoted, surrounding spaces
+    are kept, doubles keep every digit and timestamps keep microseconds, so
+    the files read back exactly.
     """
     (df.write.mode("overwrite").option("header", True).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TS_FORMAT).option("escapeQuotes", True)
      .csv(path))
 
@@ -26,6 +28,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by :func:`write_csv` with the given schema."""
     return (spark.read.option("header", True).option("multiLine", True)
             .option("nullValue", "").option("timestampNTZFormat", TS_FORMAT)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"').option("mode", "FAILFAST").schema(schema).csv(path))
 
 
