@@ -3,8 +3,8 @@
 import pytest
 
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
-from tidemark.plans import (audits, audits_sql, regimes, regimes_sql, reports, reports_sql, rsi,
-                            rsi_sql)
+from tidemark.plans import (audits, audits_sql, incremental, incremental_sql, regimes, regimes_sql,
+                            reports, reports_sql, rsi, rsi_sql, snapshots, thresholds)
 
 CASES = [
     (regimes.conform_bars_job, regimes_sql.CONFORM_BARS),
@@ -44,11 +44,24 @@ CASES = [
     (audits.threshold_order_violations, audits_sql.THRESHOLD_ORDER_VIOLATIONS),
     (audits.source_freshness, audits_sql.SOURCE_FRESHNESS),
     (audits.enforce_gold_contracts, audits_sql.ENFORCE_GOLD_CONTRACTS),
+    (incremental.regime_mart_full, regimes_sql.REGIME_MART_FULL),
+    (incremental.rsi_fact_full, rsi_sql.RSI_FACT_FULL),
+    (incremental.regime_mart_incremental, incremental_sql.REGIME_MART_INCREMENTAL),
+    (incremental.row_count_change, incremental_sql.ROW_COUNT_CHANGE),
+    (incremental.increment_profile, incremental_sql.INCREMENT_PROFILE),
+    (incremental.mart_incremental_drift, incremental_sql.MART_INCREMENTAL_DRIFT),
+    (incremental.rsi_fact_incremental, incremental_sql.RSI_FACT_INCREMENTAL),
+    (snapshots.regime_snapshot, incremental_sql.REGIME_SNAPSHOT),
+    (snapshots.regime_snapshot_on_change, incremental_sql.REGIME_SNAPSHOT_ON_CHANGE),
+    (snapshots.revised_snapshot_keys, incremental_sql.REVISED_SNAPSHOT_KEYS),
+    (snapshots.current_versions_in_range, incremental_sql.CURRENT_VERSIONS_IN_RANGE),
+    (snapshots.stock_bar_snapshot, incremental_sql.STOCK_BAR_SNAPSHOT),
+    (thresholds.threshold_change_impact, incremental_sql.THRESHOLD_CHANGE_IMPACT),
 ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__.split('.')[-1]}.{c[0].__name__}" for c in CASES])
 def test_job_matches_reference_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     assert_same_rows(spark_rows(job(spark, folder)), duck_rows(sql, folder))
