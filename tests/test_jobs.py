@@ -106,3 +106,15 @@ def test_resume_after_stop_repeats_the_last_run(spark):
     again = spark_rows(rsi_state.resume(spark, raw, ws, 2))
     assert_same_rows(again, once)
     assert rsi.rsi_fact(spark, folder).count() >= len(once)
+
+
+def test_rejected_landed_lines_cover_every_bad_line(spark):
+    from tidemark.plans import ingest as ingest_plan
+    folder = data_dir("odd")
+    rejected = ingest_plan.rejected_landed_lines(spark, folder)
+    lines = tables.landed_csv(spark, folder)
+    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
+    good = landing.parse_stock_lines(lines, F.lit(None).cast("timestamp_ntz"))[0].count() + \
+        landing.parse_index_lines(lines, F.lit(None).cast("timestamp_ntz"))[0].count()
+    assert rejected.count() + good == data.count()
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
