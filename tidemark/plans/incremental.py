@@ -120,13 +120,17 @@ def regime_mart_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_count_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and latest date of the mart before and after an incremental run."""
     before, after = _two_run_mart(spark, data_dir, keep_before=True)
-    after_profile = after.agg(F.count(F.lit(1)).alias("rows_after"),
-                              F.max("trade_date").alias("latest_after"))
-    # Both sides are single-row profiles; they are placed side by side by position.
-    both = before.withColumn("_k", F.lit(1)).join(after_profile.withColumn("_k", F.lit(1)), "_k")
-    return both.select("rows_before", "rows_after",
-                       (F.col("rows_after") - F.col("rows_before")).alias("rows_added"),
-                       "latest_before", "latest_after")
+    after_profile = after.agg(F.count(F.lit(1)).alias("rows"), F.max("trade_date").alias("latest"))
+    sides = (before.select(F.lit(0).alias("_side"), F.col("rows_before").alias("rows"),
+                           F.col("latest_before").alias("latest"))
+             .unionByName(after_profile.select(F.lit(1).alias("_side"), "rows", "latest")))
+    is_before, is_after = F.col("_side") == 0, F.col("_side") == 1
+    rows_before = F.max(F.when(is_before, F.col("rows")))
+    rows_after = F.max(F.when(is_after, F.col("rows")))
+    return sides.agg(rows_before.alias("rows_before"), rows_after.alias("rows_after"),
+                     (rows_after - rows_before).alias("rows_added"),
+                     F.max(F.when(is_before, F.col("latest"))).alias("latest_before"),
+                     F.max(F.when(is_after, F.col("latest"))).alias("latest_after"))
 
 
 def increment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
