@@ -13,7 +13,7 @@ rules are supported:
 :func:`scd2_merge` applies one run to an existing history.
 :func:`replay_history` builds, in one pass, the history that running
 :func:`scd2_merge` once per distinct update time in increasing order would
-produce; it partitions by key, so it replaces a driver-side loop over load
+produce; it partitions by key, so it replaces a loop on the Spark driver over load
 runs with a window over each key's loads.
 """
 

@@ -1,7 +1,7 @@
 """SCD-2 histories of the daily regimes and of the raw bars.
 
 A history is what running a snapshot once per load would leave behind.
-Rather than looping over load times on the driver, the backfill resolves,
+Rather than looping over load times on the Spark driver, the backfill resolves,
 per key and load time, the row the source shows after that load, and lets
 :func:`~tidemark.operators.history.replay_history` turn the ordered loads of
 each key into versions with a window.  Daily runs use
