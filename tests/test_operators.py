@@ -151,3 +151,56 @@ def test_rsi_uses_one_shuffle_by_ticker_after_dedup(spark):
     # Bars meet the regime periods through an equi-join on the day; the only
     # nested-loop probe left is the index against its handful of versions.
     assert "BroadcastHashJoin" in text and text.count("NestedLoopJoin") <= 1
+
+
+def test_asof_strategies_agree_with_ties_and_keys(spark):
+    from tidemark.operators import asof
+    # Made-up versions per key, with two versions sharing an effective date.
+    versions = spark.createDataFrame(
+        [("a", D(2024, 1, 1), 1, "a1"), ("a", D(2024, 1, 10), 2, "a2"), ("a", D(2024, 1, 10), 3, "a3"),
+         ("b", D(2024, 1, 5), 1, "b1"), ("b", D(2024, 3, 1), 2, "b2")],
+        "k string, eff date, vid int, label string")
+    points = spark.createDataFrame(
+        [("a", D(2023, 12, 31)), ("a", D(2024, 1, 1)), ("a", D(2024, 1, 9)), ("a", D(2024, 1, 10)),
+         ("a", D(2024, 2, 1)), ("b", D(2024, 1, 4)), ("b", D(2024, 1, 5)), ("b", D(2024, 2, 29)),
+         ("c", D(2024, 1, 5))], "k string, t date")
+    small = asof.asof_join(points, versions, on="t", effective="eff", by=("k",), tie=("vid",))
+    large = asof.asof_join(points, versions, on="t", effective="eff", by=("k",), tie=("vid",),
+                           small_versions=0)
+    rows = sorted(tuple(r) for r in small.collect())
+    assert rows == sorted(tuple(r) for r in large.collect())
+    labels = {(r[0], r[1]): r[-1] for r in rows}
+    assert labels == {("a", D(2024, 1, 1)): "a1", ("a", D(2024, 1, 9)): "a1",
+                      ("a", D(2024, 1, 10)): "a3", ("a", D(2024, 2, 1)): "a3",
+                      ("b", D(2024, 1, 5)): "b1", ("b", D(2024, 2, 29)): "b1"}
+
+
+def test_checks_find_planted_faults(spark):
+    from tidemark.operators import checks
+    df = spark.createDataFrame([(1, 5), (2, -1), (3, None)], "id int, v int")
+    assert [r["id"] for r in checks.check_expression(df, "v >= 0").collect()] == [2]
+    assert checks.check_not_null(df, "v").count() == 1
+    assert checks.check_between(df, "v", 0, 10).count() == 1
+    assert checks.check_accepted_values(df, "v", [5, -1]).count() == 0
+    thr = spark.createDataFrame([(1, 12, 12, 30), (2, 12, 20, 30), (3, None, 20, 30)],
+                                "version_id bigint, complacent_max int, normal_max int, elevated_max int")
+    assert [r["version_id"] for r in checks.check_threshold_order(thr).collect()] == [1]
+    dup = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "a int, b string")
+    assert checks.check_unique(dup, ["a", "b"]).count() == 1
+    child = spark.createDataFrame([(1,), (4,), (None,)], "p int")
+    parent = spark.createDataFrame([(1,), (2,)], "q int")
+    assert [r["p"] for r in checks.check_relationship(child, "p", parent, "q").collect()] == [4]
+
+
+def test_landed_files_read_from_a_drop_folder(spark, tmp_path):
+    from tidemark.sources.landing import parse_stock_lines, read_landed_files
+    folder = tmp_path / "drop" / "stocks" / "batch_1"
+    folder.mkdir(parents=True)
+    # Made-up landed file.
+    (folder / "eod_20260102.csv").write_text("Date,Ticker,Open,High,Low,Close,Volume\n"
+                                             "2026-01-02,AB1,1,2,1,1.5,10\n\n")
+    lines = read_landed_files(spark, str(tmp_path / "drop"))
+    got = sorted(tuple(r) for r in lines.collect())
+    assert got[0] == ("stocks/batch_1/eod_20260102.csv", 1, "Date,Ticker,Open,High,Low,Close,Volume")
+    good, bad = parse_stock_lines(lines, F.lit(None).cast("timestamp_ntz"))
+    assert good.count() == 1 and bad.count() == 0

@@ -8,8 +8,10 @@ two versions share an effective time, the one greatest by ``tie`` wins.
 Two physical strategies, chosen by the size of the version table:
 
 * small (the usual case, a handful of effective-dated rows): versions are
-  turned into half-open ranges ``[e, next_e)`` with ``lead`` and broadcast;
-  each left row probes them without any shuffle of the left side;
+  turned into ranges ``[e, next_e)`` with ``lead``, expanded into one row
+  per day they cover (bounded by the calendar up to the latest left row)
+  and equi-joined on the day, broadcast after a size check, so the left
+  side is neither shuffled nor probed by a nested loop;
 * large: both sides are unioned and ``last(..., ignorenulls)`` over a window
   ordered by time carries the latest version forward, partitioned by
   ``by`` so the work spreads over series.
@@ -20,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.intervals import interval_join
 from tidemark.operators.sizing import fits
 
 DEFAULT_SMALL_VERSIONS = 100_000
@@ -42,23 +45,30 @@ def asof_join(left: DataFrame, versions: DataFrame, on: str, effective: str,
 
 
 def _ranges_join(left, versions, on, effective, by, tie, vcols):
-    order = [F.col(effective)] + [F.col(t) for t in tie]
     # Only the winner of an effective-time tie can ever apply.
-    w_tie = Window.partitionBy(*by, effective).orderBy(*[F.col(t).desc() for t in tie]) \
-        if tie else None
     v = versions
-    if w_tie is not None:
+    if tie:
+        w_tie = Window.partitionBy(*by, effective).orderBy(*[F.col(t).desc() for t in tie])
         v = v.withColumn("_tie_rank", F.row_number().over(w_tie)) \
              .filter("_tie_rank = 1").drop("_tie_rank")
-    w = Window.partitionBy(*by).orderBy(*order)
-    ranges = v.withColumn("_until", F.lead(effective).over(w))
-    cond = (F.col(f"l.{on}") >= F.col(f"r.{effective}")) & (
-        F.col("r._until").isNull() | (F.col(f"l.{on}") < F.col("r._until")))
-    for k in by:
-        cond = cond & (F.col(f"l.{k}") == F.col(f"r.{k}"))
-    joined = left.alias("l").join(F.broadcast(ranges.alias("r")), cond, "inner")
-    return joined.select(*[F.col(f"l.{c}") for c in left.columns],
-                         *[F.col(f"r.{c}") for c in vcols])
+    w = Window.partitionBy(*by).orderBy(effective)
+    ranges = (v.withColumn("_until", F.date_sub(F.lead(effective).over(w), 1))
+              .withColumnRenamed(effective, "_from"))
+    # The last version stays in force up to the latest left row.
+    horizon = left.agg(F.max(on)).first()[0]
+    if horizon is None:
+        return _empty_join(left, versions, vcols)
+    joined = interval_join(left, ranges.withColumn(effective, F.col("_from")), on=on,
+                           start="_from", end="_until", carry=vcols, how="inner", by=tuple(by),
+                           horizon=horizon)
+    return joined.select(*left.columns, *vcols)
+
+
+def _empty_join(left, versions, vcols):
+    empty = left.limit(0)
+    for c in vcols:
+        empty = empty.withColumn(c, F.lit(None).cast(versions.schema[c].dataType))
+    return empty
 
 
 def _carry_forward_join(left, versions, on, effective, by, tie, vcols):

@@ -29,21 +29,26 @@ def interval_days(intervals: DataFrame, start: str, end: str, day: str,
         horizon = intervals.agg(F.greatest(F.max(start), F.max(end))).first()[0]
     if horizon is not None:
         end_col = F.coalesce(end_col, F.lit(str(horizon)).cast("date"))
-    return intervals.select(
+    # ``sequence`` would count backwards over an empty interval, so drop those.
+    return intervals.filter(F.col(start) <= end_col).select(
         F.explode(F.sequence(F.col(start), end_col)).alias(day),
         *[F.col(c) for c in carry])
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, on: str, start: str, end: str,
                   carry: list[str] | tuple[str, ...], how: str = "left",
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, by: tuple[str, ...] = (),
+                  horizon=None) -> DataFrame:
     """Attach ``carry`` columns of the interval containing ``points[on]``.
 
-    Intervals must not overlap.  With ``how='left'`` points outside every
-    interval keep NULL in the carried columns.
+    Intervals of one ``by`` key must not overlap.  With ``how='left'`` points
+    outside every interval keep NULL in the carried columns.
     """
-    days = interval_days(intervals, start, end, "_day", carry)
+    days = interval_days(intervals, start, end, "_day", list(by) + list(carry), horizon)
     if fits(days, max_broadcast_rows):
         days = F.broadcast(days)
-    joined = points.join(days, points[on] == days["_day"], how)
-    return joined.drop("_day")
+    cond = points[on] == days["_day"]
+    for k in by:
+        cond = cond & (points[k] == days[k])
+    joined = points.join(days, cond, how)
+    return joined.drop("_day", *[days[k] for k in by])
