@@ -40,11 +40,18 @@ def asof_join(left: DataFrame, versions: DataFrame, on: str, effective: str,
     by = list(by)
     vcols = [c for c in versions.columns if c not in by]
     if fits(versions, small_versions):
-        return _ranges_join(left, versions, on, effective, by, tie, vcols)
+        stats = versions.agg(F.count(F.lit(1)).alias("n"), F.min(effective).alias("first")).first()
+        horizon = left.agg(F.max(on)).first()[0]
+        if horizon is None or stats["first"] is None:
+            return _empty_join(left, versions, vcols)
+        # Day rows are at most (versions) x (calendar days from the first version to the horizon).
+        span = max((horizon - stats["first"]).days + 1, 0)
+        if stats["n"] * span <= small_versions * 10:
+            return _ranges_join(left, versions, on, effective, by, tie, vcols, horizon)
     return _carry_forward_join(left, versions, on, effective, by, tie, vcols)
 
 
-def _ranges_join(left, versions, on, effective, by, tie, vcols):
+def _ranges_join(left, versions, on, effective, by, tie, vcols, horizon):
     # Only the winner of an effective-time tie can ever apply.
     v = versions
     if tie:
@@ -54,13 +61,11 @@ def _ranges_join(left, versions, on, effective, by, tie, vcols):
     w = Window.partitionBy(*by).orderBy(effective)
     ranges = (v.withColumn("_until", F.date_sub(F.lead(effective).over(w), 1))
               .withColumnRenamed(effective, "_from"))
-    # The last version stays in force up to the latest left row.
-    horizon = left.agg(F.max(on)).first()[0]
-    if horizon is None:
-        return _empty_join(left, versions, vcols)
+    # The last version stays in force up to the latest left row (``horizon``);
+    # the caller has bounded the day table, so it is broadcast without a count.
     joined = interval_join(left, ranges.withColumn(effective, F.col("_from")), on=on,
                            start="_from", end="_until", carry=vcols, how="inner", by=tuple(by),
-                           horizon=horizon)
+                           horizon=horizon, known_small=True)
     return joined.select(*left.columns, *vcols)
 
 

@@ -38,14 +38,15 @@ def interval_days(intervals: DataFrame, start: str, end: str, day: str,
 def interval_join(points: DataFrame, intervals: DataFrame, on: str, start: str, end: str,
                   carry: list[str] | tuple[str, ...], how: str = "left",
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, by: tuple[str, ...] = (),
-                  horizon=None) -> DataFrame:
+                  horizon=None, known_small: bool = False) -> DataFrame:
     """Attach ``carry`` columns of the interval containing ``points[on]``.
 
     Intervals of one ``by`` key must not overlap.  With ``how='left'`` points
-    outside every interval keep NULL in the carried columns.
+    outside every interval keep NULL in the carried columns.  ``known_small``
+    says the caller has already bounded the day table's size.
     """
     days = interval_days(intervals, start, end, "_day", list(by) + list(carry), horizon)
-    if fits(days, max_broadcast_rows):
+    if known_small or fits(days, max_broadcast_rows):
         days = F.broadcast(days)
     cond = points[on] == days["_day"]
     for k in by:
