@@ -86,6 +86,15 @@ class KeyedTable:
         df = self.spark.read.option("basePath", self.path).parquet(self.path)
         return df.drop(PARTITION)
 
+    def months_of(self, df: DataFrame) -> list[int]:
+        """The trade months (``yyyymm``) present in ``df``; one value per month, small."""
+        return [r[0] for r in _with_month(df, self.time).select(PARTITION).distinct().collect()]
+
+    def read_months(self, months) -> DataFrame:
+        """Only the partitions of the given trade months (partition pruning)."""
+        df = self.spark.read.option("basePath", self.path).parquet(self.path)
+        return df.filter(F.col(PARTITION).isin(list(months))).drop(PARTITION)
+
     def high_water(self):
         """Latest ``time`` in the table, or None when it is absent or empty."""
         if not self.exists():
