@@ -118,3 +118,18 @@ def test_rejected_landed_lines_cover_every_bad_line(spark):
         landing.parse_index_lines(lines, F.lit(None).cast("timestamp_ntz"))[0].count()
     assert rejected.count() + good == data.count()
     assert rejected.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_daily_build_rerun_changes_nothing(spark):
+    from tidemark.plans import daily
+    folder = data_dir("sf0.001")
+    ws = new_workspace(spark, "daily_test")
+    args = (spark, tables.landed_csv(spark, folder),
+            [tables.table_path(folder, "stock_bars")], [tables.table_path(folder, "index_closes")],
+            tables.regime_thresholds(spark, folder), ws, settings.INGEST_LOAD_TIME)
+    first = {(r["step"], r["target"]): r["rows"] for r in daily.run_daily(*args).collect()}
+    second = {(r["step"], r["target"]): r["rows"] for r in daily.run_daily(*args).collect()}
+    assert first[("ingest", "stock_bars")] > 0 and second[("ingest", "stock_bars")] == 0
+    for key in [("merge", "regime_mart"), ("merge", "rsi_fact"), ("snapshot", "regime_history"),
+                ("snapshot", "bar_history")]:
+        assert first[key] == second[key]

@@ -7,7 +7,8 @@ Order of work, as a scheduler would run it once a day:
 3. merge the gold tables: the regime mart past its high-water mark and the
    RSI table over its look-back;
 4. run the check suite (failures are reported, not raised);
-5. update both histories with one SCD-2 run each.
+5. update both histories with one SCD-2 run each, the bar history from
+   the day's loads only.
 
 Every table lives in ``folder``; raw inputs already held elsewhere are
 passed as extra read-only paths.  The result is one row per step.
@@ -20,21 +21,29 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators.history import scd2_merge
+from tidemark.operators.merge import KeyedTable
 from tidemark.plans import incremental, ingest, quality, regimes, settings, snapshots
 from tidemark.sources import tables
 from tidemark.workspace import new_workspace
 
 
-def _history_run(spark: SparkSession, path: str, source: DataFrame, keys, empty_schema) -> int:
-    try:
-        history = spark.read.parquet(path)
-    except Exception:
-        history = spark.createDataFrame([], empty_schema)
-    merged = scd2_merge(history, source, keys, "loaded_at")
-    staging = path + "__next"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).count()
+def _history_run(spark: SparkSession, path: str, source: DataFrame, keys, backfill) -> int:
+    """One SCD-2 run of ``source`` into the month-partitioned history at ``path``.
+
+    A missing history is first built by ``backfill()`` (every load on record,
+    replayed per key).  Otherwise only the history's partitions for the
+    source's trade months are read and rewritten; closed versions replace
+    their open selves and new versions are added, as an upsert on
+    (keys, valid_from).
+    """
+    history = KeyedTable(spark, path, list(keys) + ["valid_from"])
+    if not history.exists():
+        history.merge(backfill())
+    else:
+        source = source.checkpoint(eager=True)
+        touched = history.read_months(history.months_of(source))
+        history.merge(scd2_merge(touched, source, keys, "loaded_at"))
+    return history.read().count()
 
 
 def run_daily(spark: SparkSession, lines: DataFrame, raw_bar_paths: list[str],
@@ -76,14 +85,17 @@ def run_daily(spark: SparkSession, lines: DataFrame, raw_bar_paths: list[str],
     daily = regimes.daily_regimes_of(regimes.index_with_versions(index_raw, thresholds))
     steps.append(("snapshot", "regime_history",
                   _history_run(spark, f"{folder}/history/regimes", daily, ["trade_date"],
-                               schemas.REGIME_HISTORY)))
-    bars_now = snapshots.bar_loads(raw).groupBy("trade_date", "ticker").agg(
+                               lambda: snapshots.regime_history_of(index_raw, thresholds))))
+    # Keys absent from a run change nothing, so the bar history only needs
+    # today's loads: the newest of them per key.
+    todays = snapshots.bar_loads(appended_bars)
+    newest = todays.groupBy("trade_date", "ticker").agg(
         F.max(F.struct("loaded_at", "close", "volume", "open", "high", "low")).alias("b")) \
         .select("trade_date", "ticker", "b.open", "b.high", "b.low", "b.close", "b.volume",
                 "b.loaded_at")
     steps.append(("snapshot", "bar_history",
-                  _history_run(spark, f"{folder}/history/bars", bars_now, ["trade_date", "ticker"],
-                               schemas.BAR_HISTORY)))
+                  _history_run(spark, f"{folder}/history/bars", newest, ["trade_date", "ticker"],
+                               lambda: snapshots.bar_history_of(raw))))
     return spark.createDataFrame(steps, "step string, target string, rows bigint")
 
 
