@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, language_id, mixing, sharding, simhash
-from tidemark.llm.jobs import BENCHMARK, DOCUMENTS, LABELS, quality_weight
+from tidemark.llm.jobs import BENCHMARK, DOCUMENTS, quality_weights
 from tidemark.llm.storage import stored
 from tidemark.sources.tables import read_table
 
@@ -39,9 +39,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
-    labels = read_table(spark, data_dir, LABELS).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    weighted = docs.select("doc_id", "source", "text").join(labels, "doc_id", "left")
-    mixed = mixing.mix(spark, weighted, quality_weight(F.col("quality")))
+    mixed = mixing.mix(spark, docs, quality_weights(spark, data_dir))
     copies = mixed.select(F.col("doc_id").alias("id"), "copies").filter("copies > 0").dropDuplicates(["id"])
     repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
     return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("__copy")).drop("__copy")

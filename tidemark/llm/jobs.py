@@ -60,17 +60,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", sharding.jump_shard(F.col("doc_id"), 17))
 
 
-def quality_weight(quality: Column) -> Column:
-    """Sampling weight from a 0/1 quality label; unlabelled documents lie between."""
-    return F.when(quality == 1, 2.0).when(quality == 0, 0.5).otherwise(1.0)
+def quality_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling weights from 0/1 quality labels; unlabelled documents, at 1, lie between."""
+    quality = F.col("quality")
+    return read_table(spark, data_dir, LABELS).select(
+        "doc_id", F.when(quality == 1, 2.0).when(quality == 0, 0.5).alias("weight"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 1, 2, 3, ... takes."""
-    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "source", "text")
-    labels = read_table(spark, data_dir, LABELS).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    weighted = docs.join(labels, "doc_id", "left")
-    mixed = mixing.mix(spark, weighted, quality_weight(F.col("quality")))
+    mixed = mixing.mix(spark, read_table(spark, data_dir, DOCUMENTS), quality_weights(spark, data_dir))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 

@@ -21,7 +21,7 @@ from tidemark.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: A source's keys are summed up in parts of about this many documents.
-ROWS_PER_PART = 20_000
+ROWS_PER_PART = 5_000
 
 
 def word_count(text: Column) -> Column:
@@ -63,25 +63,31 @@ def source_targets(sizes: DataFrame, weight: Callable[[Column], Column] = cyclic
     return filled.select("source", "source_size", target.alias("target"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, quality: Column | None = None,
+def mix(spark: SparkSession, docs: DataFrame, quality: DataFrame | None = None,
         id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weight: Callable[[Column], Column] = cyclic_weight, budget_share: float = 1.0,
         max_epochs: int = 3, seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
 
     Returns one row per row of ``docs`` with doc_id, size (words), source,
-    source_size, target, copies and taken (size times copies).  ``quality`` is
-    a positive weight per document; null or anything not positive counts as 1.
+    source_size, target, copies and taken (size times copies).  ``quality`` has a
+    document's id and its positive weight, in this order; a document without a
+    weight, or with one that isn't positive, counts as 1.
     The same input and seed give the same mix.  A null source is a source of
     its own, null and empty texts have size 0, repeated rows share a key and
     count one by one, and an empty table gives an empty result.
     """
-    quality = F.lit(1.0) if quality is None else quality.cast("double")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) + 0.5) / float(1 << 53)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                       word_count(F.col(text_col)).alias("size"),
-                       (-F.log(uniform) / F.when(quality > 0, quality).otherwise(1.0)).alias("key"))
-    rows = stored(spark, rows, "mix-sizes")
+                       word_count(F.col(text_col)).alias("size"))
+    weight_of = F.lit(1.0)
+    if quality is not None:
+        # The texts are already reduced to their sizes here, so only numbers are shuffled.
+        weights = quality.toDF("doc_id", "quality").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+        rows = rows.join(weights, "doc_id", "left")
+        weight_of = F.when(F.col("quality") > 0, F.col("quality")).otherwise(1.0)
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    rows = stored(spark, rows.select("doc_id", "source", "size", (-F.log(uniform) / weight_of).alias("key")),
+                  "mix-sizes")
 
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"),
                                          F.count("*").alias("docs"))
