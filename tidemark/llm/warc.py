@@ -17,12 +17,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
 from tidemark.runtime import ship_package
 
 #: Equal contents of at least this many bytes are stored once.
 REVISIT_BYTES = 100
-#: Archives hold about this many bytes of content, so that a file fits a task.
-ARCHIVE_BYTES = 64 << 20
 #: The dictionary is trained on about this many pages, and this much of each.
 SAMPLE_PAGES, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 8192, 64 << 10
 
@@ -77,18 +76,19 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, id_col: s
     Of pages with equal contents of at least 100 bytes, the one with the smallest
     id is a response and the others revisit it; repeated rows of that id are all
     responses.  Null content is empty, a page without a URL gets no target, and
-    an empty table gives files without records.
+    an empty table gives files without records.  Each partition of the pages
+    becomes one archive, so Spark's partition sizes bound the files.
     """
     ship_package(spark)
     content = F.encode(F.coalesce(content_col, F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                         content.alias("content")).withColumn("digest", F.sha2("content", 256))
-    size = F.octet_length("content")
-    total = rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-    dictionary = train_dictionary(pages, total[0], id_col, content_col)
-    repeated = (rows.filter(size >= REVISIT_BYTES).groupBy("digest")
+    dictionary = train_dictionary(pages, pages.count(), id_col, content_col)
+    repeated = (rows.filter(F.octet_length("content") >= REVISIT_BYTES).groupBy("digest")
                 .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
                 .filter("n > 1").select("digest", "first_id"))
+    # As a table of known size, it lets Spark spare the contents a shuffle where it is small.
+    repeated = stored(spark, repeated, "repeated-contents")
     earlier = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
     records = rows.join(repeated, "digest", "left").withColumn("refers_to", earlier).drop("first_id")
     shared = spark.sparkContext.broadcast(dictionary)
@@ -109,8 +109,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, id_col: s
                 yield pa.RecordBatch.from_pydict({"frame": frames})
                 frames = []
 
-    archives = max(1, -(-total[1] // ARCHIVE_BYTES))
-    (records.repartition(archives, "page_id", "digest").mapInArrow(compress, "frame binary")
+    (records.mapInArrow(compress, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", _SEPARATOR).text(folder))
 
 
