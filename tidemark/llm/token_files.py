@@ -14,6 +14,7 @@ import string
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from tidemark.runtime import ship_package
 
 BLOCK_IDS = 1 << 20
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 700_000
 #: Characters of text tokenized at once.
 _SLICE = 8 << 20
 _SYMBOLS = string.punctuation.replace("'", "")
@@ -58,18 +59,26 @@ class WordEncoder:
                         and self._ids(["so)"])[0] == each["so"] + each[")"])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words; one with symbols at its end is made of two parts."""
-        parts = {}
+        """The packed ids of each text."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        data = np.fromiter(chain.from_iterable(found), self.dtype).tobytes()
+        ends = list(accumulate((len(ids) * self.dtype.itemsize for ids in found), initial=0))
+        return [data[a:b] for a, b in pairwise(ends)]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; one with symbols at its end is put together from two parts."""
+        known, parts, new = self.known, {}, set()
         for word in words:
-            stem = word.rstrip(_SYMBOLS)
-            parts[word] = (stem, word[len(stem):]) if stem.isalpha() else (word,)
-        new = list({p for ps in parts.values() for p in ps if p not in self.known})
-        self.known.update(zip(new, self._ids(new)))
-        self.known.update((w, b"".join(map(self.known.__getitem__, ps))) for w, ps in parts.items())
+            if word not in known:
+                stem = word.rstrip(_SYMBOLS)
+                if stem.isalpha() and len(stem) < len(word):
+                    parts[word] = pair = stem, word[len(stem):]
+                    new.update(pair)
+                else:
+                    new.add(word)
+        new = [word for word in new if word not in known]
+        known.update(zip(new, self._ids(new)))
+        return [known[w] if w in known else known[parts[w][0]] + known[parts[w][1]] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text with ``end_id`` at the end, as little-endian numbers of ``dtype``."""
@@ -80,16 +89,16 @@ class WordEncoder:
             self.known.clear()
         words = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._learn([w for w in distinct if w not in self.known])
-        ids = [self.known[w] for w in distinct]
+        ids = self._word_ids(coded.dictionary.to_pylist())
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
         pool = np.frombuffer(b"".join(ids), self.dtype)
         # Copy each word's run of ids from the pool to its place in the text.
         which = coded.indices.to_numpy()
         runs = size[which]
         after = np.cumsum(runs)
-        flat = pool[np.repeat((np.cumsum(size) - size)[which] - after + runs, runs) + np.arange(runs.sum())]
+        from_pool = (np.cumsum(size) - size)[which] - after + runs
+        place = np.int32 if max(runs.sum(), len(pool)) < 1 << 31 else np.int64
+        flat = pool[np.repeat(from_pool.astype(place), runs) + np.arange(runs.sum(), dtype=place)]
         lengths = pc.list_value_length(words).to_numpy()
         ends = np.concatenate([[0], after])[np.cumsum(lengths)]
         flat = np.insert(flat, ends, end_id)
@@ -127,8 +136,8 @@ def _count_ids(dtype: str, size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                counts += np.bincount(np.frombuffer(ids.as_buffer(), dtype), minlength=size)
+            ids = b"".join(batch.column(0).to_pylist())
+            counts += np.bincount(np.frombuffer(ids, dtype), minlength=size)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
     return count
