@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import string
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from tidemark.operators.sizing import bounded_broadcast
 from tidemark.runtime import ship_package
 
 BLOCK_IDS = 1 << 20
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED = 700_000
+#: After this many distinct words, a Python worker forgets those it hasn't met for as long.
+REMEMBERED = 250_000
 #: Characters of text tokenized at once.
 _SLICE = 8 << 20
 _SYMBOLS = string.punctuation.replace("'", "")
@@ -52,6 +53,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         apart = [*_PROBE, "some", "so", ")", "("]
         each = dict(zip(apart, self._ids(apart)))
         self.by_word = (b"".join(each[w] for w in _PROBE) == self._ids(["\n ".join(_PROBE)])[0]
@@ -60,33 +62,43 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        data = np.fromiter(chain.from_iterable(found), self.dtype).tobytes()
-        ends = list(accumulate((len(ids) * self.dtype.itemsize for ids in found), initial=0))
+        ids, ends = array("H" if self.dtype.itemsize == 2 else "I"), [0]
+        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids.extend(encoding.ids)
+            ends.append(len(ids) * self.dtype.itemsize)
+        data = ids.tobytes()
         return [data[a:b] for a, b in pairwise(ends)]
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """The ids of distinct words; one with symbols at its end is put together from two parts."""
-        known, parts, new = self.known, {}, set()
-        for word in words:
-            if word not in known:
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        ids = list(map(known.get, words))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        parts = {}
+        for i in missing:
+            word = words[i]
+            if word in older:
+                known[word] = older[word]
+            else:
                 stem = word.rstrip(_SYMBOLS)
-                if stem.isalpha() and len(stem) < len(word):
-                    parts[word] = pair = stem, word[len(stem):]
-                    new.update(pair)
-                else:
-                    new.add(word)
-        new = [word for word in new if word not in known]
+                whole = len(stem) == len(word) or not stem.isalpha()
+                parts[word] = (word,) if whole else (stem, word[len(stem):])
+        new = list({part for pair in parts.values() for part in pair if part not in known})
         known.update(zip(new, self._ids(new)))
-        return [known[w] if w in known else known[parts[w][0]] + known[parts[w][1]] for w in words]
+        for word, pair in parts.items():
+            if len(pair) == 2:
+                known[word] = known[pair[0]] + known[pair[1]]
+        for i in missing:
+            ids[i] = known[words[i]]
+        return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text with ``end_id`` at the end, as little-endian numbers of ``dtype``."""
         if not self.by_word:
             end = np.array([end_id], self.dtype).tobytes()
             return pa.array([ids + end for ids in self._ids(texts.to_pylist())], pa.large_binary())
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         words = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         ids = self._word_ids(coded.dictionary.to_pylist())
