@@ -15,7 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ from tidemark.runtime import ship_package
 BLOCK_IDS = 1 << 20
 #: After this many distinct words, a Python worker forgets those it hasn't met for as long.
 REMEMBERED = 250_000
+#: Texts given to the tokenizer at once; its results take many times their size.
+_AT_ONCE = 500
 #: Characters of text tokenized at once.
 _SLICE = 8 << 20
 _SYMBOLS = string.punctuation.replace("'", "")
@@ -63,9 +65,10 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         ids, ends = array("H" if self.dtype.itemsize == 2 else "I"), [0]
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids.extend(encoding.ids)
-            ends.append(len(ids) * self.dtype.itemsize)
+        for some in batched(texts, _AT_ONCE):
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                ends.append(len(ids) * self.dtype.itemsize)
         data = ids.tobytes()
         return [data[a:b] for a, b in pairwise(ends)]
 
@@ -75,23 +78,19 @@ class WordEncoder:
             self.older, self.known = self.known, {}
         known, older = self.known, self.older
         ids = list(map(known.get, words))
-        missing = [i for i, found in enumerate(ids) if found is None]
         parts = {}
-        for i in missing:
-            word = words[i]
-            if word in older:
-                known[word] = older[word]
-            else:
+        for i, found in enumerate(ids):
+            if found is None:
+                word = words[i]
                 stem = word.rstrip(_SYMBOLS)
-                whole = len(stem) == len(word) or not stem.isalpha()
-                parts[word] = (word,) if whole else (stem, word[len(stem):])
-        new = list({part for pair in parts.values() for part in pair if part not in known})
+                parts[i] = (word, "") if len(stem) == len(word) or not stem.isalpha() else (stem, word[len(stem):])
+        new = {part for pair in parts.values() for part in pair if part not in known}
+        for part in new & older.keys():
+            known[part] = older[part]
+        new = [part for part in new if part not in known]
         known.update(zip(new, self._ids(new)))
-        for word, pair in parts.items():
-            if len(pair) == 2:
-                known[word] = known[pair[0]] + known[pair[1]]
-        for i in missing:
-            ids[i] = known[words[i]]
+        for i, (stem, symbols) in parts.items():
+            ids[i] = known[stem] + known[symbols]
         return ids
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
