@@ -153,24 +153,21 @@ def test_rsi_uses_one_shuffle_by_ticker_after_dedup(spark):
     assert "BroadcastHashJoin" in text and text.count("NestedLoopJoin") <= 1
 
 
-def test_asof_strategies_agree_with_ties_and_keys(spark):
+def test_asof_join_with_ties_keys_and_odd_dates(spark):
     from tidemark.operators import asof
-    # Made-up versions per key, with two versions sharing an effective date.
+    # Made-up versions per key: two share an effective date, one has none and one lies far ahead.
     versions = spark.createDataFrame(
         [("a", D(2024, 1, 1), 1, "a1"), ("a", D(2024, 1, 10), 2, "a2"), ("a", D(2024, 1, 10), 3, "a3"),
-         ("b", D(2024, 1, 5), 1, "b1"), ("b", D(2024, 3, 1), 2, "b2")],
+         ("b", D(2024, 1, 5), 1, "b1"), ("b", D(2024, 3, 1), 2, "b2"), ("b", None, 9, "never"),
+         ("a", D(9999, 1, 1), 4, "later"), ("a", D(1, 1, 1), 0, "a0")],
         "k string, eff date, vid int, label string")
     points = spark.createDataFrame(
         [("a", D(2023, 12, 31)), ("a", D(2024, 1, 1)), ("a", D(2024, 1, 9)), ("a", D(2024, 1, 10)),
          ("a", D(2024, 2, 1)), ("b", D(2024, 1, 4)), ("b", D(2024, 1, 5)), ("b", D(2024, 2, 29)),
          ("c", D(2024, 1, 5))], "k string, t date")
-    small = asof.asof_join(points, versions, on="t", effective="eff", by=("k",), tie=("vid",))
-    large = asof.asof_join(points, versions, on="t", effective="eff", by=("k",), tie=("vid",),
-                           small_versions=0)
-    rows = sorted(tuple(r) for r in small.collect())
-    assert rows == sorted(tuple(r) for r in large.collect())
-    labels = {(r[0], r[1]): r[-1] for r in rows}
-    assert labels == {("a", D(2024, 1, 1)): "a1", ("a", D(2024, 1, 9)): "a1",
+    joined = asof.asof_join(points, versions, on="t", effective="eff", by=("k",), tie=("vid",))
+    labels = {(r[0], r[1]): r[-1] for r in joined.collect()}
+    assert labels == {("a", D(2023, 12, 31)): "a0", ("a", D(2024, 1, 1)): "a1", ("a", D(2024, 1, 9)): "a1",
                       ("a", D(2024, 1, 10)): "a3", ("a", D(2024, 2, 1)): "a3",
                       ("b", D(2024, 1, 5)): "b1", ("b", D(2024, 2, 29)): "b1"}
 

@@ -34,3 +34,8 @@ def as_date(value: str | _dt.date | _dt.datetime) -> _dt.date:
     if isinstance(value, _dt.date):
         return value
     return _dt.date.fromisoformat(str(value)[:10])
+
+
+def now() -> str:
+    """The current time in UTC, as text for :func:`ts_ntz`."""
+    return _dt.datetime.now(_dt.UTC).replace(tzinfo=None).isoformat(sep=" ")

@@ -1,20 +1,14 @@
 """Backward as-of join: attach to each row the latest version in force.
 
-A version with effective time ``e`` applies to every left row whose time
-``t`` satisfies ``e <= t``, until the next version takes effect.  Rows
-before the first version get no match and are dropped (inner join).  When
-two versions share an effective time, the one greatest by ``tie`` wins.
-
-Two physical strategies, chosen by the size of the version table:
-
-* small (the usual case, a handful of effective-dated rows): versions are
-  turned into ranges ``[e, next_e)`` with ``lead``, expanded into one row
-  per day they cover (bounded by the calendar up to the latest left row)
-  and equi-joined on the day, broadcast after a size check, so the left
-  side is neither shuffled nor probed by a nested loop;
-* large: both sides are unioned and ``last(..., ignorenulls)`` over a window
-  ordered by time carries the latest version forward, partitioned by
-  ``by`` so the work spreads over series.
+A version with effective date ``e`` applies to every left row whose date ``t``
+satisfies ``e <= t``, until the next version takes effect.  Rows before the
+first version get no match and are dropped (inner join).  When two versions
+share an effective date, the one greatest by ``tie`` wins.  A version without
+an effective date never applies.
+
+Versions are turned into ranges of days, cut to the dates that the left side
+has, and joined on the day.  Ranges of one key don't overlap, so the day table
+has at most one row per key and day, however many versions there are.
 """
 
 from __future__ import annotations
@@ -23,77 +17,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.intervals import interval_join
-from tidemark.operators.sizing import fits
-
-DEFAULT_SMALL_VERSIONS = 100_000
 
 
 def asof_join(left: DataFrame, versions: DataFrame, on: str, effective: str,
-              by: tuple[str, ...] = (), tie: tuple[str, ...] = (),
-              small_versions: int = DEFAULT_SMALL_VERSIONS) -> DataFrame:
+              by: tuple[str, ...] = (), tie: tuple[str, ...] = ()) -> DataFrame:
     """Inner backward as-of join of ``left`` on ``versions``.
 
-    ``on`` is the time column of ``left`` and ``effective`` that of
+    ``on`` is the date column of ``left`` and ``effective`` that of
     ``versions``; both sides share the ``by`` key columns.  Output columns
     are those of ``left`` followed by those of ``versions`` other than ``by``.
     """
-    by = list(by)
-    vcols = [c for c in versions.columns if c not in by]
-    if fits(versions, small_versions):
-        stats = versions.agg(F.count(F.lit(1)).alias("n"), F.min(effective).alias("first")).first()
-        horizon = left.agg(F.max(on)).first()[0]
-        if horizon is None or stats["first"] is None:
-            return _empty_join(left, versions, vcols)
-        # Day rows are at most (versions) x (calendar days from the first version to the horizon).
-        span = max((horizon - stats["first"]).days + 1, 0)
-        if stats["n"] * span <= small_versions * 10:
-            return _ranges_join(left, versions, on, effective, by, tie, vcols, horizon)
-    return _carry_forward_join(left, versions, on, effective, by, tie, vcols)
-
-
-def _ranges_join(left, versions, on, effective, by, tie, vcols, horizon):
-    # Only the winner of an effective-time tie can ever apply.
-    v = versions
+    carried = [c for c in versions.columns if c not in by]
+    first, last = left.agg(F.min(on), F.max(on)).first()
+    dated = versions.filter(F.col(effective).isNotNull())
     if tie:
-        w_tie = Window.partitionBy(*by, effective).orderBy(*[F.col(t).desc() for t in tie])
-        v = v.withColumn("_tie_rank", F.row_number().over(w_tie)) \
-             .filter("_tie_rank = 1").drop("_tie_rank")
-    w = Window.partitionBy(*by).orderBy(effective)
-    ranges = (v.withColumn("_until", F.date_sub(F.lead(effective).over(w), 1))
-              .withColumnRenamed(effective, "_from"))
-    # The last version stays in force up to the latest left row (``horizon``);
-    # the caller has bounded the day table, so it is broadcast without a count.
-    joined = interval_join(left, ranges.withColumn(effective, F.col("_from")), on=on,
-                           start="_from", end="_until", carry=vcols, how="inner", by=tuple(by),
-                           horizon=horizon, known_small=True)
-    return joined.select(*left.columns, *vcols)
-
-
-def _empty_join(left, versions, vcols):
-    empty = left.limit(0)
-    for c in vcols:
-        empty = empty.withColumn(c, F.lit(None).cast(versions.schema[c].dataType))
-    return empty
-
-
-def _carry_forward_join(left, versions, on, effective, by, tie, vcols):
-    left_packed = F.struct(*[F.col(c) for c in left.columns])
-    ver_packed = F.struct(*[F.col(c) for c in vcols])
-    left_type = left.select(left_packed.alias("p")).schema["p"].dataType
-    ver_type = versions.select(ver_packed.alias("p")).schema["p"].dataType
-    ties = [f"_tie{i}" for i, _ in enumerate(tie)]
-    lrows = left.select(*by, F.col(on).alias("_t"), F.lit(1).alias("_side"),
-                        *[F.lit(None).alias(t) for t in ties],
-                        left_packed.alias("_left"), F.lit(None).cast(ver_type).alias("_ver"))
-    vrows = versions.select(*by, F.col(effective).alias("_t"), F.lit(0).alias("_side"),
-                            *[F.col(t).alias(n) for t, n in zip(tie, ties)],
-                            F.lit(None).cast(left_type).alias("_left"), ver_packed.alias("_ver"))
-    # Versions sort before left rows of the same time (the join is inclusive),
-    # and among tied versions the greatest by ``tie`` comes last and wins.
-    w = (Window.partitionBy(*by).orderBy("_t", "_side", *ties)
-         .rowsBetween(Window.unboundedPreceding, 0))
-    carried = (lrows.unionByName(vrows, allowMissingColumns=False)
-               .withColumn("_match", F.last("_ver", ignorenulls=True).over(w))
-               .filter((F.col("_side") == 1) & F.col("_match").isNotNull()))
-    return carried.select(*[F.col(f"_left.{c}").alias(c) for c in left.columns],
-                          *[F.col(f"_match.{c}").alias(c) for c in vcols])
+        best = Window.partitionBy(*by, effective).orderBy(*[F.col(t).desc() for t in tie])
+        dated = dated.withColumn("_rank", F.row_number().over(best)).filter("_rank = 1").drop("_rank")
+    following = F.lead(effective).over(Window.partitionBy(*by).orderBy(effective))
+    ranges = (dated.withColumn("_until", F.least(F.date_sub(following, 1), F.lit(last).cast("date")))
+              .withColumn("_from", F.greatest(F.col(effective), F.lit(first).cast("date")))
+              .filter(F.col("_from") <= F.col("_until")))
+    joined = interval_join(left, ranges, on=on, start="_from", end="_until", carry=carried,
+                           how="inner", by=tuple(by))
+    return joined.select(*left.columns, *carried)

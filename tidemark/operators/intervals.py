@@ -17,17 +17,15 @@ from tidemark.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
 
 
 def interval_days(intervals: DataFrame, start: str, end: str, day: str,
-                  carry: list[str] | tuple[str, ...], horizon=None) -> DataFrame:
+                  carry: list[str] | tuple[str, ...]) -> DataFrame:
     """One row per day covered by each interval, both ends inclusive.
 
-    An open (NULL) end is clamped to ``horizon`` (by default the latest
-    start or end in the table), so no interval is expanded towards the far
-    future.
+    An open (NULL) end is clamped to the latest start or end in the table, so
+    no interval is expanded towards the far future.
     """
     end_col = F.col(end)
-    if horizon is None and intervals.filter(F.col(end).isNull()).limit(1).count():
+    if intervals.filter(F.col(end).isNull()).limit(1).count():
         horizon = intervals.agg(F.greatest(F.max(start), F.max(end))).first()[0]
-    if horizon is not None:
         end_col = F.coalesce(end_col, F.lit(str(horizon)).cast("date"))
     # ``sequence`` would count backwards over an empty interval, so drop those.
     return intervals.filter(F.col(start) <= end_col).select(
@@ -37,16 +35,14 @@ def interval_days(intervals: DataFrame, start: str, end: str, day: str,
 
 def interval_join(points: DataFrame, intervals: DataFrame, on: str, start: str, end: str,
                   carry: list[str] | tuple[str, ...], how: str = "left",
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, by: tuple[str, ...] = (),
-                  horizon=None, known_small: bool = False) -> DataFrame:
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, by: tuple[str, ...] = ()) -> DataFrame:
     """Attach ``carry`` columns of the interval containing ``points[on]``.
 
     Intervals of one ``by`` key must not overlap.  With ``how='left'`` points
-    outside every interval keep NULL in the carried columns.  ``known_small``
-    says the caller has already bounded the day table's size.
+    outside every interval keep NULL in the carried columns.
     """
-    days = interval_days(intervals, start, end, "_day", list(by) + list(carry), horizon)
-    if known_small or fits(days, max_broadcast_rows):
+    days = interval_days(intervals, start, end, "_day", list(by) + list(carry))
+    if fits(days, max_broadcast_rows):
         days = F.broadcast(days)
     cond = points[on] == days["_day"]
     for k in by:

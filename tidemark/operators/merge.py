@@ -1,26 +1,42 @@
-"""Keyed upserts into Parquet tables partitioned by trade month.
-
-Plain Parquet has no ``MERGE``.  A keyed table here is a Parquet folder
-partitioned by ``trade_month`` (``yyyymm``).  A merge touches only the months
-present in the batch: it reads those partitions (partition pruning), drops
-the target rows whose key the batch carries, adds the batch, stages the
-result and swaps it in with dynamic partition overwrite.  Untouched months
-are never read or rewritten, so a daily merge costs the size of the batch's
-months, not of the table.
-
-Guards run before anything is written: a batch whose columns differ from
-the table's (schema drift) or that repeats a key is refused and the table is
-left unchanged.
+"""Keyed upserts into Parquet tables kept by trade month.
+
+Plain Parquet has no ``MERGE``.  A keyed table here is a folder with the data
+of each trade month (``yyyymm``) and a log that says which folders are current.
+Every change writes its months to a new folder and then adds one file to the
+log, so a stop at any moment leaves the table as it was before or after the
+change, and running readers keep their files.  A merge reads and writes only
+the months in its batch, and months that the table lacks are written once.
+Replaced folders stay until they are removed by hand.
+
+Guards run before the log is changed: a batch whose columns differ from the
+table's (schema drift) or that repeats a key is refused.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from tidemark.functions.literals import date_lit
 
 PARTITION = "trade_month"
+LOG = "version long, refresh boolean, month int, folder string, columns string"
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if that path doesn't exist; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 class SchemaDriftError(ValueError):
@@ -65,73 +81,96 @@ def within_lookback(source: DataFrame, high_water, days: int, time: str = "trade
 
 
 def _with_month(df: DataFrame, time: str) -> DataFrame:
-    return df.withColumn(PARTITION, (F.year(time) * 100 + F.month(time)).cast("int"))
+    return df.withColumn(PARTITION, F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)).cast("int"))
 
 
 class KeyedTable:
-    """A Parquet table keyed by ``keys`` and partitioned by the month of ``time``."""
+    """A table keyed by ``keys`` and kept by the month of ``time``."""
 
     def __init__(self, spark: SparkSession, path: str, keys, time: str = "trade_date"):
         self.spark, self.path, self.keys, self.time = spark, path.rstrip("/"), list(keys), time
-        self._version = 0
+
+    def _log(self) -> list:
+        """All changes, oldest first; each has one row per month it wrote, or one without a month."""
+        log = read_if_present(self.spark, f"{self.path}/log", LOG)
+        return [] if log is None else log.orderBy("version").collect()
+
+    def _state(self) -> tuple[int, StructType | None, dict[int, str]]:
+        """Latest version, schema and the current folder of each month."""
+        version, schema, months = 0, None, {}
+        for row in self._log():
+            if row.refresh and row.version != version:
+                months = {}
+            version, schema = row.version, StructType.fromJson(json.loads(row.columns))
+            if row.month is not None:
+                months[row.month] = row.folder
+        return version, schema, months
+
+    def _write(self, df: DataFrame) -> tuple[str, DataFrame]:
+        """Write rows with their month to a new folder, in few files per month."""
+        folder = f"{self.path}/data-{uuid.uuid4().hex[:12]}"
+        df.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
+        schema = df.drop(PARTITION).schema.add(PARTITION, IntegerType())
+        return folder, self.spark.read.schema(schema).parquet(folder)
+
+    def _commit(self, schema: StructType, folders: dict[int, str], refresh: bool) -> None:
+        version = self._state()[0] + 1
+        rows = [(version, refresh, month, folder, schema.json()) for month, folder in folders.items()]
+        self.spark.createDataFrame(rows or [(version, refresh, None, None, schema.json())], LOG) \
+            .coalesce(1).write.mode("append").parquet(f"{self.path}/log")
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+        """False only where nothing was written yet; a damaged table raises."""
+        return bool(self._log())
 
     def read(self) -> DataFrame:
-        df = self.spark.read.option("basePath", self.path).parquet(self.path)
-        return df.drop(PARTITION)
+        return self.read_months(None)
 
     def months_of(self, df: DataFrame) -> list[int]:
         """The trade months (``yyyymm``) present in ``df``; one value per month, small."""
         return [r[0] for r in _with_month(df, self.time).select(PARTITION).distinct().collect()]
 
     def read_months(self, months) -> DataFrame:
-        """Only the partitions of the given trade months (partition pruning)."""
-        df = self.spark.read.option("basePath", self.path).parquet(self.path)
-        return df.filter(F.col(PARTITION).isin(list(months))).drop(PARTITION)
+        """Only the given trade months; all of them for None."""
+        _, schema, folders = self._state()
+        if schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        paths = [f"{folder}/{PARTITION}={m}" for m, folder in sorted(folders.items())
+                 if months is None or m in months]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def high_water(self):
-        """Latest ``time`` in the table, or None when it is absent or empty."""
-        if not self.exists():
-            return None
-        return self.read().agg(F.max(self.time)).first()[0]
+        """Latest ``time`` in the table, from its newest month, or None when absent or empty."""
+        months = self._state()[2]
+        return self.read_months([max(months)]).agg(F.max(self.time)).first()[0] if months else None
 
-    def overwrite(self, df: DataFrame) -> None:
-        """Replace the whole table with ``df`` (a full refresh)."""
-        (_with_month(df, self.time).write.mode("overwrite")
-         .partitionBy(PARTITION).parquet(self.path))
+    def overwrite(self, df: DataFrame, check: Callable[[DataFrame], object] | None = None):
+        """Replace the whole table with ``df`` (a full refresh).
 
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert ``batch`` on the table's keys, touching only the batch's months.
-
-        The batch is staged (written once) first, so the guards, the month
-        list and the merge all read the staged rows instead of recomputing
-        the batch's lineage.
+        ``check`` sees the written rows before they become the table; if it
+        raises, the table stays as it is.  Returns what it returns.
         """
-        self._version += 1
-        if self.exists():
-            check_schema_drift(self.read(), batch)
-        staged_path = f"{self.path}__batch_{self._version}"
-        _with_month(batch, self.time).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        check_unique_keys(staged, self.keys)
-        if not self.exists():
-            self.overwrite(staged.drop(PARTITION))
-            return
-        months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
-        if not months:
-            return
-        touched = (self.spark.read.option("basePath", self.path).parquet(self.path)
-                   .filter(F.col(PARTITION).isin(months)))
-        merged = merge_upsert(touched, staged.select(*touched.columns), self.keys)
-        staging = f"{self.path}__merged_{self._version}"
-        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-        (self.spark.read.option("basePath", staging).parquet(staging)
-         .select(*touched.columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(self.path))
+        folder, written = self._write(_with_month(df, self.time))
+        result = check(written.drop(PARTITION)) if check else None
+        months = [r[0] for r in written.select(PARTITION).distinct().collect()]
+        self._commit(df.schema, dict.fromkeys(months, folder), refresh=True)
+        return result
+
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert ``batch`` on the table's keys, touching only the batch's months."""
+        _, schema, current = self._state()
+        if schema is not None:
+            check_schema_drift(self.spark.createDataFrame([], schema), batch)
+        folder, written = self._write(_with_month(batch, self.time))
+        check_unique_keys(written, self.keys)
+        months = [r[0] for r in written.select(PARTITION).distinct().collect()]
+        folders = dict.fromkeys(months, folder)
+        shared = [m for m in months if m in current]
+        if shared:
+            new = written.filter(F.col(PARTITION).isin(shared)).drop(PARTITION)
+            merged = merge_upsert(self.read_months(shared), new, self.keys)
+            folders |= dict.fromkeys(shared, self._write(_with_month(merged, self.time))[0])
+        if folders or schema is None:
+            self._commit(batch.schema, folders, refresh=False)

@@ -66,20 +66,20 @@ def rsi_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_regime_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart bars that got no regime (dated between or after the regime periods)."""
-    mart = mart_of(*load_inputs(spark, data_dir))
+    mart = mart_of(*load_inputs(spark, data_dir), as_of=settings.CLEAN_AS_OF)
     return checks.check_not_null(mart, "regime").select("trade_date", "ticker")
 
 
 def orphan_mart_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart trade dates that no clean bar has."""
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
-    mart = mart_of(raw, index_raw, thresholds)
-    return checks.check_relationship(mart, "trade_date", clean_of(raw), "trade_date")
+    mart = mart_of(raw, index_raw, thresholds, as_of=settings.CLEAN_AS_OF)
+    return checks.check_relationship(mart, "trade_date", clean_of(raw, settings.CLEAN_AS_OF), "trade_date")
 
 
 def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """(trade_date, ticker) keys occurring more than once among the clean bars."""
-    return duplicate_keys(clean_of(tables.stock_bars(spark, data_dir)),
+    return duplicate_keys(clean_of(tables.stock_bars(spark, data_dir), settings.CLEAN_AS_OF),
                           ["trade_date", "ticker"], "dupes")
 
 
@@ -125,8 +125,8 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_gold_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema check and NULL counts of the nine declared gold not-null constraints."""
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
-    facts = rsi.rsi_of(regimes.latest_of(raw))
-    mart = mart_of(raw, index_raw, thresholds)
+    facts = rsi.rsi_of(regimes.latest_of(raw, settings.CLEAN_AS_OF))
+    mart = mart_of(raw, index_raw, thresholds, as_of=settings.CLEAN_AS_OF)
     a = checks.enforce_contract(facts, schemas.RSI_FACT, schemas.RSI_FACT_NOT_NULL,
                                 "rsi_fact", mode="warn")
     b = checks.enforce_contract(mart, schemas.REGIME_MART, schemas.REGIME_MART_NOT_NULL,

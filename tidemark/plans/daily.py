@@ -27,28 +27,36 @@ from tidemark.sources import tables
 from tidemark.workspace import new_workspace
 
 
-def _history_run(spark: SparkSession, path: str, source: DataFrame, keys, backfill) -> int:
-    """One SCD-2 run of ``source`` into the month-partitioned history at ``path``.
-
-    A missing history is first built by ``backfill()`` (every load on record,
-    replayed per key).  Otherwise only the history's partitions for the
-    source's trade months are read and rewritten; closed versions replace
-    their open selves and new versions are added, as an upsert on
-    (keys, valid_from).
-    """
-    history = KeyedTable(spark, path, list(keys) + ["valid_from"])
+def _regime_history_run(history: KeyedTable, daily: DataFrame, backfill) -> int:
+    """One SCD-2 run of the daily regimes, or the first build from every load on record."""
     if not history.exists():
         history.merge(backfill())
     else:
-        source = source.checkpoint(eager=True)
-        touched = history.read_months(history.months_of(source))
-        history.merge(scd2_merge(touched, source, keys, "loaded_at"))
+        daily = daily.checkpoint(eager=True)
+        touched = history.read_months(history.months_of(daily))
+        history.merge(scd2_merge(touched, daily, ["trade_date"], "loaded_at"))
+    return history.read().count()
+
+
+def _bar_history_run(history: KeyedTable, raw: DataFrame, appended: DataFrame) -> int:
+    """Add the appended loads that the history lacks, also those of runs that stopped early."""
+    if not history.exists():
+        history.merge(snapshots.bar_history_of(raw))
+    else:
+        loads = snapshots.bar_loads(appended)
+        known = history.read_months(history.months_of(loads)).select(
+            "trade_date", F.col("ticker").alias("_ticker"), "valid_from")
+        missing = loads.join(known, (loads["trade_date"] == known["trade_date"])
+                             & loads["ticker"].eqNullSafe(known["_ticker"])
+                             & (loads["loaded_at"] == known["valid_from"]), "left_anti")
+        snapshots.merge_bar_loads(history, missing.checkpoint(eager=True))
     return history.read().count()
 
 
 def run_daily(spark: SparkSession, lines: DataFrame, raw_bar_paths: list[str],
               raw_index_paths: list[str], thresholds: DataFrame, folder: str,
-              load_time: str) -> DataFrame:
+              load_time: str, as_of: str | None = None) -> DataFrame:
+    """One daily run as of a moment, by default now; each step finishes what an earlier run left."""
     steps = []
     appended_bars = ingest.ingest_lines(spark, lines, "stocks", raw_bar_paths,
                                         f"{folder}/raw/stock_bars_appended",
@@ -68,13 +76,13 @@ def run_daily(spark: SparkSession, lines: DataFrame, raw_bar_paths: list[str],
     steps.append(("rebuild", "regime_periods", spark.read.parquet(f"{folder}/silver/regime_periods").count()))
 
     mart = incremental.mart_table(spark, f"{folder}/gold/regime_mart")
-    incremental.extend_mart(mart, raw, index_raw, thresholds)
+    incremental.extend_mart(mart, raw, index_raw, thresholds, as_of)
     steps.append(("merge", "regime_mart", mart.read().count()))
     facts = incremental.rsi_table(spark, f"{folder}/gold/rsi_fact")
     if facts.exists():
-        incremental.extend_rsi(facts, raw)
+        incremental.extend_rsi(facts, raw, as_of)
     else:
-        incremental.refresh_rsi(facts, raw)
+        incremental.refresh_rsi(facts, raw, as_of)
     steps.append(("merge", "rsi_fact", facts.read().count()))
 
     built = quality.silver_gold_tables(spark, raw, index_raw, thresholds, f"{folder}/checks")
@@ -83,19 +91,12 @@ def run_daily(spark: SparkSession, lines: DataFrame, raw_bar_paths: list[str],
     steps.append(("test", "check_suite", failed))
 
     daily = regimes.daily_regimes_of(regimes.index_with_versions(index_raw, thresholds))
-    steps.append(("snapshot", "regime_history",
-                  _history_run(spark, f"{folder}/history/regimes", daily, ["trade_date"],
-                               lambda: snapshots.regime_history_of(index_raw, thresholds))))
-    # Keys absent from a run change nothing, so the bar history only needs
-    # today's loads: the newest of them per key.
-    todays = snapshots.bar_loads(appended_bars)
-    newest = todays.groupBy("trade_date", "ticker").agg(
-        F.max(F.struct("loaded_at", "close", "volume", "open", "high", "low")).alias("b")) \
-        .select("trade_date", "ticker", "b.open", "b.high", "b.low", "b.close", "b.volume",
-                "b.loaded_at")
-    steps.append(("snapshot", "bar_history",
-                  _history_run(spark, f"{folder}/history/bars", newest, ["trade_date", "ticker"],
-                               lambda: snapshots.bar_history_of(raw))))
+    regime_history = KeyedTable(spark, f"{folder}/history/regimes", ["trade_date", "valid_from"])
+    steps.append(("snapshot", "regime_history", _regime_history_run(
+        regime_history, daily, lambda: snapshots.regime_history_of(index_raw, thresholds))))
+    bar_history = KeyedTable(spark, f"{folder}/history/bars", ["trade_date", "ticker", "valid_from"])
+    appended = spark.read.schema(schemas.RAW_BARS).parquet(f"{folder}/raw/stock_bars_appended")
+    steps.append(("snapshot", "bar_history", _bar_history_run(bar_history, raw, appended)))
     return spark.createDataFrame(steps, "step string, target string, rows bigint")
 
 
@@ -106,4 +107,4 @@ def daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
                      [tables.table_path(data_dir, tables.STOCK_BARS)],
                      [tables.table_path(data_dir, tables.INDEX_CLOSES)],
                      tables.regime_thresholds(spark, data_dir), folder,
-                     settings.INGEST_LOAD_TIME)
+                     settings.INGEST_LOAD_TIME, settings.CLEAN_AS_OF)

@@ -36,49 +36,45 @@ def _publish(table: KeyedTable, df: DataFrame, declared, not_null, name: str,
              mode: str) -> DataFrame:
     """Check a full refresh against its contract, then replace the table.
 
-    The schema is compared before anything runs.  The rows are staged once,
-    the not-null constraints are counted on the staged rows (raising in
-    ``error`` mode), and only then is the table replaced.  Returns the
+    The schema is compared before anything runs.  The rows are written once,
+    the not-null constraints are counted on the written rows (raising in
+    ``error`` mode), and only then do they become the table.  Returns the
     not-null counts.
     """
     checks.enforce_contract(df, declared, (), name, mode="warn")
-    staged_path = table.path + "__refresh"
-    df.write.mode("overwrite").parquet(staged_path)
-    staged = table.spark.read.parquet(staged_path)
-    counts = checks.enforce_contract(staged, declared, not_null, name, mode=mode)
-    table.overwrite(staged)
-    return counts
+    return table.overwrite(df, lambda rows: checks.enforce_contract(rows, declared, not_null, name,
+                                                                    mode=mode))
 
 
 def refresh_mart(table: KeyedTable, raw: DataFrame, index_raw: DataFrame,
-                 thresholds: DataFrame) -> DataFrame:
+                 thresholds: DataFrame, as_of: str | None = None) -> DataFrame:
     """Full refresh of the regime mart: schema checked, NULLs reported, then overwritten."""
-    mart = regimes.mart_of(raw, index_raw, thresholds)
+    mart = regimes.mart_of(raw, index_raw, thresholds, as_of=as_of)
     return _publish(table, mart, schemas.REGIME_MART, schemas.REGIME_MART_NOT_NULL,
                     "regime_mart", "warn")
 
 
 def extend_mart(table: KeyedTable, raw: DataFrame, index_raw: DataFrame,
-                thresholds: DataFrame) -> None:
+                thresholds: DataFrame, as_of: str | None = None) -> None:
     """Merge the bars dated after the mart's latest date (all bars if it is empty)."""
     hw = table.high_water()
-    latest = after_high_water(regimes.latest_of(raw), hw)
+    latest = after_high_water(regimes.latest_of(raw, as_of), hw)
     batch = regimes.mart_rows(latest, regimes.periods_of(index_raw, thresholds))
     table.merge(batch)
 
 
-def refresh_rsi(table: KeyedTable, raw: DataFrame) -> DataFrame:
+def refresh_rsi(table: KeyedTable, raw: DataFrame, as_of: str | None = None) -> DataFrame:
     """Full refresh of the RSI table; refuses NULL keys or a changed schema."""
-    facts = rsi.rsi_of(regimes.latest_of(raw))
+    facts = rsi.rsi_of(regimes.latest_of(raw, as_of))
     return _publish(table, facts, schemas.RSI_FACT, schemas.RSI_FACT_NOT_NULL, "rsi_fact",
                     "error")
 
 
-def extend_rsi(table: KeyedTable, raw: DataFrame,
+def extend_rsi(table: KeyedTable, raw: DataFrame, as_of: str | None = None,
                lookback_days: int = settings.RSI_LOOKBACK_DAYS) -> None:
     """Recompute RSI on full history, then merge the look-back window and later rows."""
     hw = table.high_water()
-    facts = rsi.rsi_of(regimes.latest_of(raw))
+    facts = rsi.rsi_of(regimes.latest_of(raw, as_of))
     table.merge(within_lookback(facts, hw, lookback_days))
 
 
@@ -91,14 +87,14 @@ def _two_run_mart(spark: SparkSession, data_dir: str, keep_before: bool = False)
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
     ws = new_workspace(spark, "regime_mart")
     mart = mart_table(spark, f"{ws}/mart")
-    refresh_mart(mart, _before_cutoff(raw), index_raw, thresholds)
+    refresh_mart(mart, _before_cutoff(raw), index_raw, thresholds, settings.CLEAN_AS_OF)
     before = None
     if keep_before:
         before = mart.read().agg(F.count(F.lit(1)).alias("rows_before"),
                                  F.max("trade_date").alias("latest_before"))
         before.write.parquet(f"{ws}/before_profile")
         before = spark.read.parquet(f"{ws}/before_profile")
-    extend_mart(mart, raw, index_raw, thresholds)
+    extend_mart(mart, raw, index_raw, thresholds, settings.CLEAN_AS_OF)
     return before, mart.read()
 
 
@@ -108,7 +104,7 @@ def regime_mart_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the regime mart table from scratch and return it."""
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
     table = mart_table(spark, new_workspace(spark, "regime_mart") + "/mart")
-    refresh_mart(table, raw, index_raw, thresholds)
+    refresh_mart(table, raw, index_raw, thresholds, settings.CLEAN_AS_OF)
     return table.read()
 
 
@@ -141,7 +137,7 @@ def increment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose incremental mart row is missing or differs from a full rebuild."""
     inc = regime_mart_incremental(spark, data_dir).withColumn("_present", F.lit(True))
-    full = regimes.mart_of(*load_inputs(spark, data_dir)).withColumn("_present", F.lit(True))
+    full = regimes.mart_of(*load_inputs(spark, data_dir), as_of=settings.CLEAN_AS_OF).withColumn("_present", F.lit(True))
     values = ("open", "high", "low", "close", "volume", "regime")
     changed = None
     for c in values:
@@ -158,7 +154,7 @@ def rsi_fact_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the RSI table from scratch and return it."""
     raw = load_inputs(spark, data_dir)[0]
     table = rsi_table(spark, new_workspace(spark, "rsi_fact") + "/rsi")
-    refresh_rsi(table, raw)
+    refresh_rsi(table, raw, settings.CLEAN_AS_OF)
     return table.read()
 
 
@@ -166,6 +162,6 @@ def rsi_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI built from loads before the cut-off, then refreshed over a 30-day look-back."""
     raw = load_inputs(spark, data_dir)[0]
     table = rsi_table(spark, new_workspace(spark, "rsi_fact") + "/rsi")
-    refresh_rsi(table, _before_cutoff(raw))
-    extend_rsi(table, raw)
+    refresh_rsi(table, _before_cutoff(raw), settings.CLEAN_AS_OF)
+    extend_rsi(table, raw, settings.CLEAN_AS_OF)
     return table.read()

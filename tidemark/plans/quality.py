@@ -48,7 +48,7 @@ def silver_gold_tables(spark: SparkSession, raw, index_raw, thresholds, folder:
         out[name] = spark.read.parquet(f"{folder}/{name}")
         return out[name]
 
-    clean = store("clean_bars", regimes.clean_of(raw))
+    clean = store("clean_bars", regimes.clean_of(raw, settings.CLEAN_AS_OF))
     latest = store("latest_bars", latest_bars(clean))
     versioned = store("index_with_versions", regimes.index_with_versions(index_raw, thresholds))
     out["daily_regimes"] = regimes.daily_regimes_of(versioned)

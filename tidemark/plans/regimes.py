@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import now
 from tidemark.functions.numeric import cents, whole
 from tidemark.functions.regimes import classify
 from tidemark.operators.asof import asof_join
@@ -97,11 +98,12 @@ def load_inputs(spark: SparkSession, data_dir: str):
             tables.regime_thresholds(spark, data_dir))
 
 
-def clean_of(raw_bars: DataFrame, as_of: str = settings.CLEAN_AS_OF) -> DataFrame:
-    return clean_bars(conform_bars(raw_bars), as_of)
+def clean_of(raw_bars: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Plausible bars as of a moment, by default now; nothing dated or loaded later is kept."""
+    return clean_bars(conform_bars(raw_bars), as_of or now())
 
 
-def latest_of(raw_bars: DataFrame, as_of: str = settings.CLEAN_AS_OF) -> DataFrame:
+def latest_of(raw_bars: DataFrame, as_of: str | None = None) -> DataFrame:
     return latest_bars(clean_of(raw_bars, as_of))
 
 
@@ -116,8 +118,8 @@ def periods_of(index_raw: DataFrame, thresholds: DataFrame, materialize: bool =
 
 
 def mart_of(raw_bars: DataFrame, index_raw: DataFrame, thresholds: DataFrame,
-            with_period_id: bool = False) -> DataFrame:
-    return mart_rows(latest_of(raw_bars), periods_of(index_raw, thresholds), with_period_id)
+            with_period_id: bool = False, as_of: str | None = None) -> DataFrame:
+    return mart_rows(latest_of(raw_bars, as_of), periods_of(index_raw, thresholds), with_period_id)
 
 
 # --------------------------------------------------------------- named jobs
@@ -129,7 +131,7 @@ def conform_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible bars; repeats and reloads stay."""
-    return clean_of(tables.stock_bars(spark, data_dir))
+    return clean_of(tables.stock_bars(spark, data_dir), settings.CLEAN_AS_OF)
 
 
 def rejected_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +141,7 @@ def rejected_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean bar per (trade_date, ticker): the newest delivery."""
-    return latest_of(tables.stock_bars(spark, data_dir))
+    return latest_of(tables.stock_bars(spark, data_dir), settings.CLEAN_AS_OF)
 
 
 def index_with_threshold_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +164,9 @@ def regime_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regime mart computed from the raw tables (no table write)."""
-    return mart_of(*load_inputs(spark, data_dir))
+    return mart_of(*load_inputs(spark, data_dir), as_of=settings.CLEAN_AS_OF)
 
 
 def regime_mart_with_period_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regime mart plus the id of the period covering each bar."""
-    return mart_of(*load_inputs(spark, data_dir), with_period_id=True)
+    return mart_of(*load_inputs(spark, data_dir), with_period_id=True, as_of=settings.CLEAN_AS_OF)

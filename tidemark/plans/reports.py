@@ -15,6 +15,7 @@ from tidemark.operators import indicators as ind
 from tidemark.operators.intervals import interval_join
 from tidemark.operators.profiles import cent_mean_and_stddev, profile_table
 from tidemark.plans import regimes, rsi
+from tidemark.plans import settings
 from tidemark.plans.regimes import latest_of, load_inputs, mart_of, periods_of
 from tidemark.sources import tables
 
@@ -32,7 +33,7 @@ def performance_by_regime_of(mart: DataFrame) -> DataFrame:
 
 def performance_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per regime and ticker: mean close, its sample deviation and trading days."""
-    return performance_by_regime_of(mart_of(*load_inputs(spark, data_dir)))
+    return performance_by_regime_of(mart_of(*load_inputs(spark, data_dir), as_of=settings.CLEAN_AS_OF))
 
 
 def recent_stress_periods(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -67,7 +68,7 @@ def regime_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per regime period and ticker: first and last close and the simple return."""
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
-    bars = interval_join(latest_of(raw).select("trade_date", "ticker", "close"),
+    bars = interval_join(latest_of(raw, settings.CLEAN_AS_OF).select("trade_date", "ticker", "close"),
                          periods_of(index_raw, thresholds), on="trade_date",
                          start="start_date", end="end_date",
                          carry=["regime_period_id", "regime"], how="inner")
@@ -84,7 +85,7 @@ def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, first and last date and distinct tickers of the regime mart."""
-    return profile_table(mart_of(*load_inputs(spark, data_dir)))
+    return profile_table(mart_of(*load_inputs(spark, data_dir), as_of=settings.CLEAN_AS_OF))
 
 
 def ticker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def signal_counts_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tagged_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
-    smoothed = ind.wilder_smooth(rsi.sma_of(rsi.price_changes_of(latest_of(raw))),
+    smoothed = ind.wilder_smooth(rsi.sma_of(rsi.price_changes_of(latest_of(raw, settings.CLEAN_AS_OF))),
                                  keep=("trade_date", "period_check", "close"))
     facts = ind.rsi_rows(smoothed, extra=("close",))
     tagged = interval_join(facts, periods_of(index_raw, thresholds), on="trade_date",
@@ -152,7 +153,7 @@ def _tagged_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_without_index_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mart date without an index reading: bars that day and the regime they got."""
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
-    mart = mart_of(raw, index_raw, thresholds)
+    mart = mart_of(raw, index_raw, thresholds, as_of=settings.CLEAN_AS_OF)
     per_day = mart.groupBy("trade_date").agg(F.count(F.lit(1)).alias("bars"),
                                              F.max("regime").alias("regime"))
     daily = regimes.daily_regimes_of(regimes.index_with_versions(index_raw, thresholds))

@@ -55,7 +55,7 @@ def signals_of(rsi: DataFrame) -> DataFrame:
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_of(tables.stock_bars(spark, data_dir))
+    return latest_of(tables.stock_bars(spark, data_dir), settings.CLEAN_AS_OF)
 
 
 # --------------------------------------------------------------- named jobs

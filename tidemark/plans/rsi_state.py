@@ -21,14 +21,14 @@ def full_series(latest: DataFrame, period: int = settings.RSI_PERIOD) -> DataFra
 
 
 def resume(spark: SparkSession, raw: DataFrame, folder: str, run: int,
-           period: int = settings.RSI_PERIOD) -> DataFrame:
+           period: int = settings.RSI_PERIOD, as_of: str | None = None) -> DataFrame:
     """One run: extend the saved series with new bars, save series and state, return RSI rows.
 
     ``folder`` holds ``series/run=N`` and ``state/run=N``; run 1 (no saved
     state) computes the whole history.  A restart repeats the last run from
     the state of the run before it.
     """
-    latest = latest_of(raw)
+    latest = latest_of(raw, as_of)
     if run == 1:
         new_series = full_series(latest, period)
     else:
@@ -45,6 +45,6 @@ def rsi_extend_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.stock_bars(spark, data_dir)
     folder = new_workspace(spark, "rsi_state")
     first = resume(spark, raw.filter(F.col("loaded_at") < ts_ntz(settings.INCREMENTAL_CUTOFF)),
-                   folder, 1)
-    second = resume(spark, raw, folder, 2)
+                   folder, 1, as_of=settings.CLEAN_AS_OF)
+    second = resume(spark, raw, folder, 2, as_of=settings.CLEAN_AS_OF)
     return first.unionByName(second)

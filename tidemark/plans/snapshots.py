@@ -19,6 +19,7 @@ from tidemark.functions.regimes import classify
 from tidemark.operators.asof import asof_join
 from tidemark.operators.cleaning import DELIVERY_TIE_ORDER, conform_bars, newest_per_key
 from tidemark.operators.history import as_of, replay_history
+from tidemark.operators.merge import KeyedTable
 from tidemark.plans import settings
 from tidemark.sources import tables
 from tidemark.workspace import new_workspace
@@ -65,6 +66,25 @@ def bar_history_of(raw: DataFrame) -> DataFrame:
         .select(*BAR_COLUMNS, "valid_from", "valid_to")
 
 
+def merge_bar_loads(history: KeyedTable, loads: DataFrame) -> None:
+    """Add loads to a bar history, whatever part of them it already has.
+
+    The stored versions of the affected keys are loads too: they are replayed
+    together with the new ones, so late loads find their place and a repeated
+    run changes nothing.
+    """
+    keys = ["trade_date", "ticker"]
+    if history.exists():
+        touched = loads.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        same = (F.col("trade_date") == F.col("_trade_date")) & F.col("ticker").eqNullSafe(F.col("_ticker"))
+        old = (history.read_months(history.months_of(loads)).join(touched, same, "left_semi")
+               .select(*BAR_COLUMNS))
+        loads = newest_per_key(old.unionByName(loads), (*keys, "loaded_at"),
+                               DELIVERY_TIE_ORDER).select(*BAR_COLUMNS)
+    versions = replay_history(loads, keys, "loaded_at").select(*BAR_COLUMNS, "valid_from", "valid_to")
+    history.merge(versions.checkpoint(eager=True))
+
+
 def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = new_workspace(spark, job) + "/history"
     df.write.mode("overwrite").parquet(path)

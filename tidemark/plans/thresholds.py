@@ -82,5 +82,5 @@ def threshold_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "threshold_change")
     regimes.periods_of(index_raw, thr).write.mode("overwrite").parquet(f"{ws}/regime_periods")
     from tidemark.plans.incremental import mart_table, refresh_mart
-    refresh_mart(mart_table(spark, f"{ws}/regime_mart"), raw, index_raw, thr)
+    refresh_mart(mart_table(spark, f"{ws}/regime_mart"), raw, index_raw, thr, settings.CLEAN_AS_OF)
     return impact

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Stands for a quoted empty field while reading, which would else become NULL.
+_EMPTY = "\u0001empty\u0001"
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -19,6 +21,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     the files read back exactly.
     """
     (df.write.mode("overwrite").option("header", True).option("nullValue", "")
+     .option("escape", '"').option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TS_FORMAT).option("escapeQuotes", True)
      .csv(path))
@@ -26,10 +29,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by :func:`write_csv` with the given schema."""
-    return (spark.read.option("header", True).option("multiLine", True)
+    rows = (spark.read.option("header", True).option("multiLine", True)
             .option("nullValue", "").option("timestampNTZFormat", TS_FORMAT)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"').option("mode", "FAILFAST").schema(schema).csv(path))
+            .option("escape", '"').option("emptyValue", _EMPTY)
+            .option("mode", "FAILFAST").schema(schema).csv(path))
+    text = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in text})
 
 
 def normalize_name(name: str) -> str:
