@@ -55,7 +55,7 @@ def _bar_history_run(history: KeyedTable, raw: DataFrame, appended: DataFrame) -
 
 def run_daily(spark: SparkSession, lines: DataFrame, raw_bar_paths: list[str],
               raw_index_paths: list[str], thresholds: DataFrame, folder: str,
-              load_time: str, as_of: str | None = None) -> DataFrame:
+              load_time: str, declared: DataFrame, as_of: str | None = None) -> DataFrame:
     """One daily run as of a moment, by default now; each step finishes what an earlier run left."""
     steps = []
     appended_bars = ingest.ingest_lines(spark, lines, "stocks", raw_bar_paths,
@@ -85,8 +85,9 @@ def run_daily(spark: SparkSession, lines: DataFrame, raw_bar_paths: list[str],
         incremental.refresh_rsi(facts, raw, as_of)
     steps.append(("merge", "rsi_fact", facts.read().count()))
 
-    built = quality.silver_gold_tables(spark, raw, index_raw, thresholds, f"{folder}/checks")
-    report = quality.run_suite(built)
+    built = quality.suite_tables(spark, raw, index_raw, thresholds, new_workspace(spark, "daily_checks"),
+                                 as_of, mart.read(), facts.read())
+    report = quality.run_suite(declared, built, as_of)
     failed = report.filter(F.col("status") != "pass").count()
     steps.append(("test", "check_suite", failed))
 
@@ -107,4 +108,5 @@ def daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
                      [tables.table_path(data_dir, tables.STOCK_BARS)],
                      [tables.table_path(data_dir, tables.INDEX_CLOSES)],
                      tables.regime_thresholds(spark, data_dir), folder,
-                     settings.INGEST_LOAD_TIME, settings.CLEAN_AS_OF)
+                     settings.INGEST_LOAD_TIME,
+                     tables.read_table(spark, data_dir, tables.DECLARED_CHECKS), settings.CLEAN_AS_OF)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import schemas
 from tidemark.sources import tables
-from tidemark.sources.csv_files import read_csv, stack_tickers, write_csv
+from tidemark.sources.csv_files import read_csv, stack_frames, write_csv
 from tidemark.workspace import new_workspace
 
 
@@ -17,7 +17,6 @@ def export_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, schemas.RAW_BARS)
 
 
-def stack_wide_bars(wide: DataFrame, id_col: str, tickers, fields,
-                    column_of=lambda ticker, field: f"{ticker}_{field}") -> DataFrame:
-    """Long bars (one row per date and ticker) from a wide frame of column groups."""
-    return stack_tickers(wide, id_col, tickers, fields, column_of)
+def stack_wide_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloaded wide price frames as one row per date and ticker."""
+    return stack_frames(tables.read_table(spark, data_dir, tables.WIDE_PRICES))

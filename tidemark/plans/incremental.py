@@ -78,6 +78,21 @@ def extend_rsi(table: KeyedTable, raw: DataFrame, as_of: str | None = None,
     table.merge(within_lookback(facts, hw, lookback_days))
 
 
+def repair_mart(table: KeyedTable, full: DataFrame) -> DataFrame:
+    """Bring the mart to the full result; returns inserted and replaced rows by month.
+
+    Only months with a difference are written, all of them at once.
+    """
+    values = [c for c in full.columns if c not in KEYS]
+    stored = table.read().select(*[F.col(k).alias(f"_{k}") for k in KEYS], F.struct(*values).alias("_old"))
+    same_key = (F.col("trade_date") == F.col("_trade_date")) & F.col("ticker").eqNullSafe(F.col("_ticker"))
+    drift = (full.join(stored, same_key, "left").filter(~F.struct(*values).eqNullSafe(F.col("_old")))
+             .select(*full.columns, F.col("_old").isNull().alias("_new")).checkpoint(eager=True))
+    table.merge(drift.drop("_new"))
+    return drift.groupBy(F.trunc("trade_date", "month").alias("trade_month")).agg(
+        F.count_if("_new").alias("inserted"), F.count_if(~F.col("_new")).alias("replaced"))
+
+
 def _before_cutoff(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("loaded_at") < ts_ntz(settings.INCREMENTAL_CUTOFF))
 
@@ -134,6 +149,15 @@ def increment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_increment(regime_mart_incremental(spark, data_dir), settings.INCREMENT_AFTER)
 
 
+def repair_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the late and revised bars that the incremental mart skipped, counted by month."""
+    raw, index_raw, thresholds = load_inputs(spark, data_dir)
+    mart = mart_table(spark, new_workspace(spark, "regime_mart") + "/mart")
+    refresh_mart(mart, _before_cutoff(raw), index_raw, thresholds, settings.CLEAN_AS_OF)
+    extend_mart(mart, raw, index_raw, thresholds, settings.CLEAN_AS_OF)
+    return repair_mart(mart, regimes.mart_of(raw, index_raw, thresholds, as_of=settings.CLEAN_AS_OF))
+
+
 def mart_incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose incremental mart row is missing or differs from a full rebuild."""
     inc = regime_mart_incremental(spark, data_dir).withColumn("_present", F.lit(True))

@@ -1,185 +1,117 @@
 """The declared check suite over the silver and gold tables.
 
-The tables are built once and written to the job folder, so the checks
-read stored tables instead of recomputing pipelines.  Row-level rules of a
-table are evaluated together in one aggregate (one scan per table); key,
-relationship and cross-table checks are grouped aggregates and joins.  Each
-check has a severity; a failing ``warn`` check is reported as a warning.
+Checks are rows of a table, so that a team can add one without code.  The
+conditions on a table are counted together in one scan of it; key, parent and
+matching checks are grouped aggregates and joins.  A condition that is NULL
+passes.  A failing ``warn`` check is a warning.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.literals import as_date, ts_ntz
-from tidemark.functions.regimes import REGIMES
+from tidemark.functions.literals import now, ts_ntz
 from tidemark.operators import checks
 from tidemark.operators import indicators as ind
-from tidemark.operators.cleaning import latest_bars
 from tidemark.plans import regimes, rsi, settings
+from tidemark.sources import tables
 from tidemark.workspace import new_workspace
 
 
-@dataclass
-class RowRule:
-    name: str
-    violation: Column
-    severity: str = "error"
+def suite_tables(spark: SparkSession, raw: DataFrame, index_raw: DataFrame, thresholds: DataFrame,
+                 folder: str, as_of: str | None = None, mart: DataFrame | None = None,
+                 facts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The tables of the suite by name.
 
-
-def _in_range(lo: str, v: str, hi: str) -> Column:
-    return ~((F.col(lo) <= F.col(v)) & (F.col(v) <= F.col(hi)))
-
-
-def silver_gold_tables(spark: SparkSession, raw, index_raw, thresholds, folder: str) -> dict:
-    """Build and store every silver and gold table the suite checks.
-
-    Each table is computed from the stored table before it, so nothing is
-    computed twice: clean bars, newest bars, the RSI series, then the RSI
-    fact and the mart.
+    ``mart`` and ``facts`` are the stored gold tables; where they are missing,
+    they are built and stored in ``folder``.  Of the silver tables only the
+    smoothed series and the short index are stored, since many checks read them.
     """
-    out = {}
-
-    def store(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        out[name] = spark.read.parquet(f"{folder}/{name}")
-        return out[name]
-
-    clean = store("clean_bars", regimes.clean_of(raw, settings.CLEAN_AS_OF))
-    latest = store("latest_bars", latest_bars(clean))
-    versioned = store("index_with_versions", regimes.index_with_versions(index_raw, thresholds))
-    out["daily_regimes"] = regimes.daily_regimes_of(versioned)
-    periods = store("regime_periods", regimes.regime_periods_of(out["daily_regimes"]))
-    series = store("rsi_series", ind.wilder_smooth(
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    latest = regimes.latest_of(raw, as_of)
+    versioned = stored("index", regimes.index_with_versions(index_raw, thresholds))
+    daily = regimes.daily_regimes_of(versioned)
+    series = stored("series", ind.wilder_smooth(
         rsi.sma_of(rsi.price_changes_of(latest)),
-        keep=("trade_date", "period_check", "close", "delta")))
-    store("rsi_fact", ind.rsi_rows(series))
-    store("regime_mart", regimes.mart_rows(latest, periods))
-    out["regime_thresholds"] = thresholds
-    return out
-
-
-def row_rules(as_of: str) -> dict[str, list[RowRule]]:
-    day = F.lit(str(as_date(as_of))).cast("date")
-    def nn(*cols):
-        return [RowRule(f"not_null_{c}", F.col(c).isNull()) for c in cols]
-
-    period = settings.RSI_PERIOD
-    warm = F.col("rn") >= period
+        keep=("trade_date", "period_check", "close", "delta", "loaded_at")))
+    if mart is None:
+        mart = stored("mart", regimes.mart_rows(latest, regimes.periods_of(index_raw, thresholds)))
     return {
-        "clean_bars": nn("trade_date", "ticker", "open", "high", "low", "close", "volume",
-                         "loaded_at") + [
-            RowRule("close_in_range", _in_range("low", "close", "high")),
-            RowRule("open_in_range", _in_range("low", "open", "high")),
-            *[RowRule(f"{c}_nonneg", F.col(c) < 0) for c in ("open", "high", "low", "close", "volume")],
-            RowRule("date_not_future", F.col("trade_date") > day),
-            RowRule("load_not_future", F.col("loaded_at") > ts_ntz(as_of)),
-        ],
-        "rsi_series": nn("trade_date", "ticker", "close", "gain", "loss", "rn", "period_check") + [
-            RowRule("abs_identity", ~(F.abs(F.abs(F.col("delta")) - (F.col("gain") + F.col("loss"))) <= 1e-9)),
-            RowRule("gain_nonneg", F.col("gain") < 0), RowRule("loss_nonneg", F.col("loss") < 0),
-            RowRule("period_check_range", ~F.col("period_check").between(1, period)),
-            RowRule("sma_present_from_14", warm & (F.col("sma_gain").isNull() | F.col("sma_loss").isNull())),
-            RowRule("sma_nonneg", warm & ((F.col("sma_gain") < 0) | (F.col("sma_loss") < 0))),
-            RowRule("wilder_nonneg", warm & ((F.col("wilder_gain") < 0) | (F.col("wilder_loss") < 0))),
-            RowRule("wilder_seed_equals_sma", (F.col("rn") == period) & (
-                (F.col("wilder_gain") != F.col("sma_gain")) | (F.col("wilder_loss") != F.col("sma_loss")))),
-        ],
-        "index_with_versions": nn("trade_date", "close", "loaded_at", "version_id", "version_name",
-                                  "complacent_max", "normal_max", "elevated_max",
-                                  "effective_date", "version_rank") + [
-            RowRule("close_positive", ~(F.col("close") > 0)),
-            RowRule("bounds_ordered", ~((F.col("complacent_max") < F.col("normal_max"))
-                                        & (F.col("normal_max") < F.col("elevated_max"))), "warn"),
-            RowRule("version_rank_positive", ~(F.col("version_rank") >= 1)),
-        ],
-        "daily_regimes": nn("trade_date", "close", "regime", "loaded_at") + [
-            RowRule("close_positive", ~(F.col("close") > 0)),
-            RowRule("regime_accepted", ~F.col("regime").isin(*REGIMES)),
-        ],
-        "regime_periods": nn("regime", "regime_period_id", "days_in_regime", "start_date",
-                             "end_date") + [
-            RowRule("regime_accepted", ~F.col("regime").isin(*REGIMES)),
-            RowRule("days_nonneg", F.col("days_in_regime") < 0),
-            RowRule("start_before_end", F.col("start_date") > F.col("end_date")),
-        ],
-        "rsi_fact": nn("trade_date", "ticker") + [
-            RowRule("sma_rs_nonneg", F.col("sma_rs") < 0),
-            RowRule("wilder_rs_nonneg", F.col("wilder_rs") < 0),
-            RowRule("sma_rsi_range", ~F.col("sma_rsi").between(0, 100)),
-            RowRule("wilder_rsi_range", ~F.col("wilder_rsi").between(0, 100)),
-        ],
-        "regime_mart": nn("trade_date", "ticker", "open", "high", "low", "volume", "regime") + [
-            RowRule("open_nonneg", F.col("open") < 0), RowRule("volume_nonneg", F.col("volume") < 0),
-            RowRule("regime_accepted", ~F.col("regime").isin(*REGIMES)),
-        ],
-        "regime_thresholds": nn("version_id", "version_name", "complacent_max", "normal_max",
-                                "elevated_max", "effective_date") + [
-            RowRule("threshold_order", ~((F.col("complacent_max") < F.col("normal_max"))
-                                         & (F.col("normal_max") < F.col("elevated_max")))),
-        ],
+        "clean_bars": regimes.clean_of(raw, as_of),
+        "price_changes": series.select(*rsi.PRICE_CHANGE_COLUMNS),
+        "sma_gain_loss": series.select(*rsi.SMA_COLUMNS),
+        "wilder_gain_loss": rsi.wilder_of(series),
+        "index_with_threshold_versions": versioned,
+        "daily_regimes": daily,
+        "regime_periods": regimes.regime_periods_of(daily),
+        "regime_thresholds": thresholds,
+        "regime_mart_full": mart,
+        "rsi_fact_full": ind.rsi_rows(series) if facts is None else facts,
     }
 
 
-def key_checks(t: dict) -> list[tuple[str, str, str, DataFrame]]:
-    """(table, check, severity, violations) for keys and relationships."""
-    return [
-        ("clean_bars", "unique_trade_date_ticker", "warn",
-         checks.check_unique(t["clean_bars"], ["trade_date", "ticker"])),
-        ("rsi_series", "unique_ticker_rn", "error", checks.check_unique(t["rsi_series"], ["ticker", "rn"])),
-        ("index_with_versions", "unique_trade_date", "error",
-         checks.check_unique(t["index_with_versions"], ["trade_date"])),
-        ("daily_regimes", "unique_trade_date", "error", checks.check_unique(t["daily_regimes"], ["trade_date"])),
-        ("daily_regimes", "trade_date_exists_upstream", "error",
-         checks.check_relationship(t["daily_regimes"], "trade_date", t["index_with_versions"], "trade_date")),
-        ("regime_periods", "unique_regime_period_id", "error",
-         checks.check_unique(t["regime_periods"], ["regime_period_id"])),
-        ("regime_mart", "unique_trade_date_ticker", "error",
-         checks.check_unique(t["regime_mart"], ["trade_date", "ticker"])),
-        ("regime_mart", "trade_date_exists_upstream", "error",
-         checks.check_relationship(t["regime_mart"], "trade_date", t["clean_bars"], "trade_date")),
-        ("regime_thresholds", "unique_version_id", "error",
-         checks.check_unique(t["regime_thresholds"], ["version_id"])),
-        ("regime_thresholds", "unique_effective_date", "error",
-         checks.check_unique(t["regime_thresholds"], ["effective_date"])),
-    ]
-
-
-def run_suite(tables_: dict, as_of: str = settings.CLEAN_AS_OF) -> DataFrame:
-    """One row per check: table, check, severity, failing rows and pass/fail/warn status."""
-    parts = []
-    for table, rules in row_rules(as_of).items():
-        df = tables_[table]
-        agg = df.agg(*[F.count_if(F.coalesce(r.violation, F.lit(False))).alias(f"_c{i}")
-                       for i, r in enumerate(rules)])
-        stack = ", ".join(f"'{table}', '{r.name}', '{r.severity}', _c{i}" for i, r in enumerate(rules))
-        parts.append(agg.selectExpr(
-            f"stack({len(rules)}, {stack}) AS (table_name, check_name, severity, failures)"))
-    for table, name, severity, violations in key_checks(tables_):
-        parts.append(violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
-            F.lit(severity).alias("severity"), "failures"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+def _violations(check, table: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
+    """What breaks a key, parent or matching check."""
+    rows, keys = table.filter(check.row_filter), list(check.key_columns)
+    if check.kind == "unique":
+        return checks.check_unique(rows, keys)
+    other = others[check.other_table]
+    if check.kind == "parent":
+        return rows.dropna(subset=keys).select(*keys).distinct().join(other.select(*keys).distinct(), keys, "left_anti")
+    if check.kind == "matched":
+        extra = [c for c in other.columns if c not in rows.columns]
+        return checks.check_expression(rows.join(other.select(*keys, *extra), keys), check.condition)
+    raise ValueError(f"check {check.check_id} has the unknown kind {check.kind!r}")
+
+
+def run_suite(declared: DataFrame, by_name: dict[str, DataFrame],
+              as_of: str | None = None) -> DataFrame:
+    """One row per declared check: check_id, table_name, severity, failures and status."""
+    clock = ts_ntz(as_of or now())
+    by_name = {name: df.withColumn("as_of", clock) for name, df in by_name.items()}
+    parts, conditions = [], {}
+
+    def result(check, failures: Column) -> Column:
+        return F.struct(F.lit(check.check_id).alias("check_id"), F.lit(check.table_name).alias("table_name"),
+                        F.lit(check.severity).alias("severity"), failures.cast("long").alias("failures"))
+
+    def broken(check) -> Column:
+        return F.count_if(F.expr(f"({check.row_filter}) AND NOT ({check.condition})"))
+
+    for check in declared.orderBy("check_id").collect():  # a maintained list, not data
+        if check.kind == "condition":
+            conditions.setdefault(check.table_name, []).append(check)
+        else:
+            found = _violations(check, by_name[check.table_name], by_name)
+            parts.append(found.agg(F.array(result(check, F.count("*"))).alias("results")))
+    for name, own in conditions.items():
+        parts.append(by_name[name].agg(F.array(*[result(c, broken(c)) for c in own]).alias("results")))
+    # As one query, the checks of different tables run side by side.
+    report = reduce(DataFrame.union, parts).select(F.inline("results"))
     status = (F.when(F.col("failures") == 0, "pass")
-              .when(F.col("severity") == "warn", "warn").otherwise("fail"))
-    return report.withColumn("failures", F.col("failures").cast("bigint")).withColumn("status", status)
+              .when(F.col("severity") == "warn", "warning").otherwise("failure"))
+    return report.withColumn("status", status)
 
 
 def tally(report: DataFrame) -> DataFrame:
-    """Counts of passes, failures and warnings by severity."""
-    return report.groupBy("severity", "status").agg(F.count(F.lit(1)).alias("checks"))
+    """Checks, passes, failures and warnings by severity."""
+    def number(status: str) -> Column:
+        return F.count_if(F.col("status") == status)
+    return report.groupBy("severity").agg(F.count("*").alias("checks"), number("pass").alias("passes"),
+                                          number("failure").alias("failures"), number("warning").alias("warnings"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole suite over freshly built silver and gold tables."""
-    raw, index_raw, thresholds = regimes.load_inputs(spark, data_dir)
+    """Run the declared suite, store a row per check and return the tally by severity."""
     folder = new_workspace(spark, "quality")
-    built = silver_gold_tables(spark, raw, index_raw, thresholds, folder)
-    report = run_suite(built)
-    report.write.mode("overwrite").parquet(f"{folder}/report")
-    return spark.read.parquet(f"{folder}/report")
+    built = suite_tables(spark, *regimes.load_inputs(spark, data_dir), folder, settings.CLEAN_AS_OF)
+    report = run_suite(tables.read_table(spark, data_dir, tables.DECLARED_CHECKS), built,
+                       settings.CLEAN_AS_OF)
+    report.write.parquet(f"{folder}/report")
+    return tally(spark.read.parquet(f"{folder}/report"))

@@ -10,6 +10,7 @@ from tidemark.functions.literals import date_lit
 from tidemark.operators import checks
 from tidemark.plans import regimes, settings
 from tidemark.sources import tables
+from tidemark.sources.csv_files import read_csv
 from tidemark.workspace import new_workspace
 
 THRESHOLD_COLUMNS = [f.name for f in schemas.THRESHOLDS.fields]
@@ -17,38 +18,41 @@ THRESHOLD_COLUMNS = [f.name for f in schemas.THRESHOLDS.fields]
 
 def read_thresholds_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a threshold seed file (CSV with a header) with the declared types."""
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("escape", '"').schema(schemas.THRESHOLDS).csv(path))
+    return read_csv(spark, path, schemas.THRESHOLDS)
 
 
-def threshold_validations(thr: DataFrame) -> dict[str, DataFrame]:
-    """Side outputs of a load: offending version ids per validation."""
-    order = checks.check_threshold_order(thr).select("version_id")
-    dup_ids = checks.check_unique(thr, "version_id").select("version_id")
-    dup_dates = (thr.join(checks.check_unique(thr, "effective_date").select("effective_date"),
-                          "effective_date", "left_semi").select("version_id"))
-    return {"bounds_not_increasing": order, "repeated_version_id": dup_ids,
-            "repeated_effective_date": dup_dates}
+def threshold_problems(thr: DataFrame) -> DataFrame:
+    """One row per version and problem: bounds out of order, or a repeated id or date."""
+    def repeated(column: str) -> DataFrame:
+        twice = thr.groupBy(column).count().filter("count > 1").select(column)
+        return thr.join(twice, column, "left_semi").select(
+            "version_id", F.lit(f"repeated_{column}").alias("problem"))
+    bounds = checks.check_threshold_order(thr).select("version_id", F.lit("bounds_order").alias("problem"))
+    return bounds.union(repeated("version_id")).union(repeated("effective_date")).distinct()
 
 
-def load_thresholds_into(source: DataFrame, target_path: str) -> tuple[DataFrame, dict]:
-    """Replace the threshold table at ``target_path`` with ``source``, unchanged.
+def load_thresholds_into(source: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the threshold table in ``folder`` with ``source``, and store the report beside it.
 
-    Returns the loaded table and its validation side outputs; validation
-    never removes rows.
+    Returns both.  Bad versions are reported, not removed.
     """
-    typed = source.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                            for f in schemas.THRESHOLDS.fields])
-    typed.write.mode("overwrite").parquet(target_path)
-    loaded = source.sparkSession.read.parquet(target_path)
-    return loaded, threshold_validations(loaded)
+    spark = source.sparkSession
+    typed = source.select(*[F.col(f.name).cast(f.dataType) for f in schemas.THRESHOLDS])
+    typed.write.mode("overwrite").parquet(f"{folder}/regime_thresholds")
+    loaded = spark.read.parquet(f"{folder}/regime_thresholds")
+    threshold_problems(loaded).write.mode("overwrite").parquet(f"{folder}/threshold_problems")
+    return loaded, spark.read.parquet(f"{folder}/threshold_problems")
 
 
 def load_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load (or replace) the threshold table and return it; validations are side outputs."""
-    path = new_workspace(spark, "regime_thresholds") + "/regime_thresholds"
-    loaded, _ = load_thresholds_into(tables.regime_thresholds(spark, data_dir), path)
-    return loaded
+    """Load (or replace) the threshold table and return it; its problems are stored beside it."""
+    return load_thresholds_into(tables.regime_thresholds(spark, data_dir),
+                                new_workspace(spark, "thresholds"))[0]
+
+
+def load_threshold_file(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Replace the threshold table by the versions of a CSV file and return their problems."""
+    return load_thresholds_into(read_thresholds_csv(spark, path), folder)[1]
 
 
 def without_latest_version(thr: DataFrame, as_of: str) -> DataFrame:
@@ -80,6 +84,7 @@ def threshold_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     old = without_latest_version(thr, settings.THRESHOLD_CHANGE_AS_OF)
     impact = regime_change_impact(index_raw, old, thr)
     ws = new_workspace(spark, "threshold_change")
+    regimes.daily_regimes_of(regimes.index_with_versions(index_raw, thr)).write.parquet(f"{ws}/daily_regimes")
     regimes.periods_of(index_raw, thr).write.mode("overwrite").parquet(f"{ws}/regime_periods")
     from tidemark.plans.incremental import mart_table, refresh_mart
     refresh_mart(mart_table(spark, f"{ws}/regime_mart"), raw, index_raw, thr, settings.CLEAN_AS_OF)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,26 +36,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in text})
 
 
-def normalize_name(name: str) -> str:
-    """Column name as the raw tables use it: lower case, spaces as '_', 'date' as 'trade_date'."""
-    n = re.sub(r"\s+", "_", name.strip().lower())
-    return "trade_date" if n == "date" else n
+def stack_frames(frames: DataFrame, fields=("open", "high", "low", "close", "adj_close", "volume")) -> DataFrame:
+    """One row per date and ticker from downloaded wide frames, in one pass.
 
+    ``frames`` has frame_id, trade_date and cells, one (ticker, field, value) per
+    column of the frame.  Field names are read in any case, with spaces as '_'.
+    A ticker whose values are all NULL on a date has no row, and of several
+    frames with the same date and ticker the newest (the greatest id) counts.
+    """
+    ticker = F.explode(F.array_distinct(F.transform("cells", lambda c: c["ticker"]))).alias("ticker")
 
-def stack_tickers(wide: DataFrame, id_col: str, tickers, fields,
-                  column_of=lambda ticker, field: f"{ticker}_{field}") -> DataFrame:
-    """One row per (id, ticker) from one column group per ticker.
+    def value(name: str):
+        own = F.filter("cells", lambda c: c["ticker"].eqNullSafe(F.col("ticker"))
+                       & (F.regexp_replace(F.lower(F.trim(c["field"])), r"\s+", "_") == name))
+        return F.try_element_at(own, F.lit(1))["value"].alias(name)
 
-    ``column_of(ticker, field)`` names the wide column of a field; a ticker
-    whose every field is NULL on a row still yields its row (NULLs kept).
-    Output columns: the normalized id column, ``ticker``, then the fields
-    under their normalized names.
-    """
-    fields = list(fields)
-    groups = ", ".join(
-        "'" + t.replace("'", "\\'") + "', " + ", ".join(f"`{column_of(t, f)}`" for f in fields)
-        for t in tickers)
-    names = ", ".join(["ticker"] + [f"`{normalize_name(f)}`" for f in fields])
-    stacked = wide.selectExpr(f"`{id_col}` AS `{normalize_name(id_col)}`",
-                              f"stack({len(list(tickers))}, {groups}) AS ({names})")
-    return stacked
+    rows = (frames.select("frame_id", "trade_date", "cells", ticker)
+            .select("frame_id", "trade_date", "ticker", *map(value, fields)).dropna("all", subset=list(fields)))
+    newest = rows.groupBy("trade_date", "ticker").agg(F.max(F.struct("frame_id", *fields)).alias("row"))
+    return newest.select("trade_date", "ticker", *[f"row.{f}" for f in fields])

@@ -13,6 +13,9 @@ STOCK_BARS = "stock_bars"
 INDEX_CLOSES = "index_closes"
 REGIME_THRESHOLDS = "regime_thresholds"
 LANDED_CSV = "landed_csv"
+WIDE_PRICES = "wide_prices"
+DROPPED_FILES = "dropped_files"
+DECLARED_CHECKS = "declared_checks"
 
 
 def table_path(data_dir: str, name: str) -> str:
