@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("stock_bars", "index_closes", "regime_thresholds", "landed_csv")
+RAW_TABLES = ("stock_bars", "index_closes", "regime_thresholds", "landed_csv", "wide_prices")
 
 
 def data_dir(scale: str) -> str:

@@ -40,14 +40,14 @@ def test_landed_line_rules(spark):
             ("stocks/b/eod.csv", 3, "XY,2025-12-01,,1,2,1,10"),
             ("stocks/b/eod.csv", 4, "XY,12/01/2025,1,1,2,1,10"),
             ("stocks/b/eod.csv", 5, "XY,2025-12-02,n/a,1,2,1,10"),
-            ("stocks/b/eod.csv", 6, ""),
+            ("stocks/b/eod.csv", 6, ""), ("stocks/b/eod.csv", 8, "XY,2025-12-04,1"),
             ("stocks/b/eod.csv", 7, '"Q",2025-12-03,1,1,2,1,10')]
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     good, bad = landing.parse_stock_lines(lines, F.lit(None).cast("timestamp_ntz"))
     reasons = {r["line_no"]: r["reason"] for r in bad.collect()}
-    assert reasons == {2: "field_count", 4: "bad_date", 5: "bad_number"}
+    assert reasons == {8: "field_count", 4: "bad_date", 5: "bad_number"}
     got = {(r["ticker"], r["close"]) for r in good.collect()}
-    assert got == {("XY", None), ("Q", 1.0)}
+    assert got == {("AB,C", 1.5), ("XY", None), ("Q", 1.0)}
 
 
 def test_approx_profile_within_five_percent(spark):
@@ -126,7 +126,8 @@ def test_daily_build_rerun_changes_nothing(spark):
     ws = new_workspace(spark, "daily_test")
     args = (spark, tables.landed_csv(spark, folder),
             [tables.table_path(folder, "stock_bars")], [tables.table_path(folder, "index_closes")],
-            tables.regime_thresholds(spark, folder), ws, settings.INGEST_LOAD_TIME)
+            tables.regime_thresholds(spark, folder), ws, settings.INGEST_LOAD_TIME,
+            tables.read_table(spark, folder, tables.DECLARED_CHECKS), settings.CLEAN_AS_OF)
     first = {(r["step"], r["target"]): r["rows"] for r in daily.run_daily(*args).collect()}
     second = {(r["step"], r["target"]): r["rows"] for r in daily.run_daily(*args).collect()}
     assert first[("ingest", "stock_bars")] > 0 and second[("ingest", "stock_bars")] == 0

@@ -2,14 +2,14 @@
 
 import datetime as dt
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from support import assert_same_rows, data_dir, spark_rows
+from support import assert_same_rows, data_dir, duck_rows, spark_rows
 from tidemark import schemas
-from tidemark.plans import drop_folder, incremental, quality, regimes, rsi, settings, studies, studies_sql, thresholds
-from tidemark.sources import csv_files, tables
+from tidemark.plans import (drop_folder, exports, incremental, quality, regimes, settings, studies,
+                            studies_sql, thresholds)
+from tidemark.sources import csv_files
 from tidemark.workspace import new_workspace
 
 D = dt.date
@@ -17,17 +17,12 @@ D = dt.date
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_studies_match_reference_sql(spark, scale):
-    folder, con = data_dir(scale), duckdb.connect()
-    latest = regimes.latest_of(tables.stock_bars(spark, folder), settings.CLEAN_AS_OF)
-    for name, df in {"latest_bars": latest, "regime_mart": regimes.regime_mart(spark, folder),
-                     "rsi_signals": rsi.rsi_signals(spark, folder)}.items():
-        path = new_workspace(spark, name)
-        df.write.parquet(path)
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path.removeprefix('file:')}/*.parquet'")
+    folder = data_dir(scale)
     for job, sql in ((studies.series_gaps, studies_sql.SERIES_GAPS),
                      (studies.rsi_signal_returns, studies_sql.RSI_SIGNAL_RETURNS),
-                     (studies.benchmark_beta_by_regime, studies_sql.BENCHMARK_BETA_BY_REGIME)):
-        assert_same_rows(spark_rows(job(spark, folder)), con.sql(sql).to_arrow_table().to_pandas(date_as_object=True))
+                     (studies.benchmark_beta_by_regime, studies_sql.BENCHMARK_BETA_BY_REGIME),
+                     (exports.stack_wide_bars, studies_sql.STACK_WIDE_BARS)):
+        assert_same_rows(spark_rows(job(spark, folder)), duck_rows(sql, folder))
 
 
 def test_repair_brings_the_mart_to_the_full_result(spark):
