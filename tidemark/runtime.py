@@ -1,55 +1,34 @@
 """Make this package importable in Python workers.
 
-Grouped pandas functions are pickled by reference to their module, so the
-executors must be able to import ``tidemark``.  When the package is not
-installed on the workers, :func:`ship_package` zips it once per Spark
-context into the shared job folder and adds it with ``addPyFile``, exactly
-as ``--py-files`` would.
+Python functions are pickled by reference to their module, so the executors
+must be able to import ``tidemark``.  :func:`ship_package` zips the package
+once per Spark context on the driver's disk and adds it with ``addPyFile``,
+exactly as ``--py-files`` would; Spark then serves it to every executor.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from tidemark.workspace import shared_dir
-
 _SHIPPED: set[str] = set()
 
 
-def _local_path(uri: str) -> str | None:
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" not in uri:
-        return uri
-    return None
-
-
 def ship_package(spark: SparkSession) -> None:
     """Add a zip of this package to the Spark context, once per context."""
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    base = _local_path(shared_dir(spark))
-    if base is None:
-        # A remote shared folder cannot be written with plain file I/O; the
-        # package is then expected to be installed on the workers.
-        _SHIPPED.add(key)
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = os.path.join(base, "tidemark", "py")
-    os.makedirs(out_dir, exist_ok=True)
-    target = os.path.join(out_dir, f"tidemark-{uuid.uuid4().hex[:12]}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        root = os.path.dirname(pkg_dir)
-        for folder, _, files in os.walk(pkg_dir):
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tidemark-py-"), "tidemark.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(target)
-    _SHIPPED.add(key)
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(target)
+    _SHIPPED.add(context.applicationId)
