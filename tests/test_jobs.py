@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_dir, spark_rows
-from tidemark.plans import exports, ingest, regimes, reports, rsi, rsi_state, settings, snapshots
+from tidemark.plans import exports, ingest, reports, rsi, rsi_state, settings, snapshots
 from tidemark.sources import landing, tables
 from tidemark.workspace import new_workspace
 
