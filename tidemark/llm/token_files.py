@@ -10,6 +10,8 @@ of tasks can therefore decode a file in parallel.
 
 from __future__ import annotations
 
+import json
+import os
 import string
 import zlib
 from array import array
@@ -42,6 +44,19 @@ _SYMBOLS = string.punctuation.replace("'", "")
 _PROBE = ["Some", "words", "apart", "..", "3x", "it's", "été", "(so)", "so", "ever"]
 
 
+def _laid_out(pool: np.ndarray, size: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``pool`` named by ``which``, one after the other, and their lengths.
+
+    ``size`` has the lengths of all runs that the pool consists of.
+    """
+    runs = size[which]
+    after = np.cumsum(runs)
+    from_pool = (np.cumsum(size) - size)[which] - after + runs
+    total = int(runs.sum())
+    place = np.int32 if max(total, len(pool)) < 1 << 31 else np.int64
+    return pool[np.repeat(from_pool.astype(place), runs) + np.arange(total, dtype=place)], runs
+
+
 class WordEncoder:
     """Token ids of texts, with each distinct word tokenized once where the tokenizer allows it.
 
@@ -56,6 +71,10 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         apart = [*_PROBE, "some", "so", ")", "("]
         each = dict(zip(apart, self._ids(apart)))
         self.by_word = (b"".join(each[w] for w in _PROBE) == self._ids(["\n ".join(_PROBE)])[0]
@@ -72,26 +91,49 @@ class WordEncoder:
         data = ids.tobytes()
         return [data[a:b] for a, b in pairwise(ends)]
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of distinct words; one with symbols at its end is put together from two parts."""
+    def _new_ids(self, parts: list[str]) -> dict[str, bytes]:
+        """The ids of each part.
+
+        Words of letters only are tokenized many at once, if the vocabulary has
+        tokens of its own for the end of a word: these tell the words apart.
+        """
+        ids: dict[str, bytes] = {}
+        for some in batched(filter(str.isalpha, parts), _AT_ONCE):
+            encoding, = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            found = np.array(encoding.ids, self.dtype)
+            ends = np.flatnonzero(self.ends_word[found]) + 1
+            if len(ends) == len(some):
+                data, edges = found.tobytes(), (ends * self.dtype.itemsize).tolist()
+                ids.update(zip(some, (data[a:b] for a, b in pairwise([0, *edges]))))
+        others = [part for part in parts if part not in ids]
+        ids.update(zip(others, self._ids(others)))
+        return ids
+
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
+        """The ids of distinct parts of words, most of them remembered."""
         if len(self.known) > REMEMBERED:
             self.older, self.known = self.known, {}
         known, older = self.known, self.older
-        ids = list(map(known.get, words))
-        parts = {}
-        for i, found in enumerate(ids):
-            if found is None:
-                word = words[i]
-                stem = word.rstrip(_SYMBOLS)
-                parts[i] = (word, "") if len(stem) == len(word) or not stem.isalpha() else (stem, word[len(stem):])
-        new = {part for pair in parts.values() for part in pair if part not in known}
-        for part in new & older.keys():
-            known[part] = older[part]
-        new = [part for part in new if part not in known]
-        known.update(zip(new, self._ids(new)))
-        for i, (stem, symbols) in parts.items():
-            ids[i] = known[stem] + known[symbols]
-        return ids
+        missing = [part for part in parts if part not in known]
+        known.update((part, older[part]) for part in missing if part in older)
+        known.update(self._new_ids([part for part in missing if part not in known]))
+        return list(map(known.__getitem__, parts))
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words in a row, and how many each has.
+
+        A plain word with one symbol at its end is put together from these two.
+        """
+        stems = pc.utf8_rtrim(words, characters=_SYMBOLS)
+        two = pc.and_(pc.utf8_is_alpha(stems),
+                      pc.equal(pc.subtract(pc.binary_length(words), pc.binary_length(stems)), 1))
+        parts = pa.concat_arrays([pc.if_else(two, stems, words),
+                                  pc.if_else(two, pc.utf8_slice_codeunits(words, -1), "")]).dictionary_encode()
+        ids = self._part_ids(parts.dictionary.to_pylist())
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        pool = np.frombuffer(b"".join(ids), self.dtype)
+        flat, runs = _laid_out(pool, size, parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return flat, runs.reshape(-1, 2).sum(axis=1)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text with ``end_id`` at the end, as little-endian numbers of ``dtype``."""
@@ -100,18 +142,9 @@ class WordEncoder:
             return pa.array([ids + end for ids in self._ids(texts.to_pylist())], pa.large_binary())
         words = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
-        pool = np.frombuffer(b"".join(ids), self.dtype)
-        # Copy each word's run of ids from the pool to its place in the text.
-        which = coded.indices.to_numpy()
-        runs = size[which]
-        after = np.cumsum(runs)
-        from_pool = (np.cumsum(size) - size)[which] - after + runs
-        place = np.int32 if max(runs.sum(), len(pool)) < 1 << 31 else np.int64
-        flat = pool[np.repeat(from_pool.astype(place), runs) + np.arange(runs.sum(), dtype=place)]
+        flat, runs = _laid_out(*self._word_ids(coded.dictionary), coded.indices.to_numpy())
         lengths = pc.list_value_length(words).to_numpy()
-        ends = np.concatenate([[0], after])[np.cumsum(lengths)]
+        ends = np.concatenate([[0], np.cumsum(runs)])[np.cumsum(lengths)]
         flat = np.insert(flat, ends, end_id)
         edges = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * self.dtype.itemsize
         return pa.LargeBinaryArray.from_buffers(
@@ -120,6 +153,7 @@ class WordEncoder:
 
 @cache
 def _encoder(tokenizer_json: str) -> WordEncoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallel part
     return WordEncoder(tokenizer_json)
 
 
