@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, language_id, mixing, sharding, simhash
 from tidemark.llm.jobs import BENCHMARK, DOCUMENTS, quality_weights
+from tidemark.llm.sharding import row_hash
 from tidemark.llm.storage import stored
 from tidemark.sources.tables import read_table
 
@@ -24,10 +25,21 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(spark, docs, shingle_words=3, max_bits=3)
-    copies = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti")
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    Rows are known by id and text, so different texts under one id are judged
+    apart.  Of rows that repeat both, one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("__key", key)
+    groups = simhash.near_duplicates(spark, rows, shingle_words=3, max_bits=3, id_col="__key")
+    groups = stored(spark, groups.groupBy(F.col("doc_id").alias("__key"), "component_id").count(), "groups")
+    first = F.col("__key").eqNullSafe(F.col("component_id"))
+    repeated = groups.filter(first & (F.col("count") > 1)).select("__key")
+    alone = rows.join(groups.filter(~first | (F.col("count") > 1)).select("__key"), "__key", "left_anti")
+    one_row = F.min_by(F.struct(*docs.columns), row_hash(docs)).alias("row")
+    merged = rows.join(repeated, "__key", "left_semi").groupBy("__key").agg(one_row)
+    return alone.select(docs.columns).union(merged.select("row.*"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,9 +50,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their target weights."""
+    """Repeat or drop documents so that the sources reach their target weights.
+
+    Different documents under one id are all taken as often as the one taken most.
+    """
     mixed = mixing.mix(spark, docs, quality_weights(spark, data_dir))
-    copies = mixed.select(F.col("doc_id").alias("id"), "copies").filter("copies > 0").dropDuplicates(["id"])
+    copies = (mixed.filter("copies > 0").groupBy(F.col("doc_id").alias("id"))
+              .agg(F.max("copies").alias("copies")))
     repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
     return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("__copy")).drop("__copy")
 

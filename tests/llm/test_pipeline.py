@@ -28,3 +28,14 @@ def test_stages_take_effect_on_all_rows(spark):
         assert found.filter("contaminated").count() == 0
         assert kept["sharding"].count() == kept["mixing"].count() > 0
         assert kept["mixing"].groupBy("doc_id").count().filter("count > 3").count() == 0
+
+
+def test_near_duplicates_with_repeated_ids(spark):
+    # Made-up texts: ids 5 and null come with two texts each, and one row is there three times.
+    one, two, three = ("made up text number " + " ".join(w * n for n in range(1, 40)) for w in ("ab", "cde", "f"))
+    rows = [(1, one, "s"), (5, one, "s"), (5, two, "s"), (7, two, "s"), (9, three, "s"), (9, three, "s"),
+            (9, three, "s"), (None, one, "s"), (None, "no copy of this one", None), (None, "no copy of this one", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, one, "s"), (5, two, "s"), (9, three, "s"), (None, "no copy of this one", None)], key=str)

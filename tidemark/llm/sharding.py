@@ -37,7 +37,8 @@ def jump_shard(key: Column, shards: int) -> Column:
     return F.aggregate(steps, start, move, lambda state: state["shard"].cast("int"))
 
 
-def _row_hash(df: DataFrame) -> Column:
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash."""
     hashable = [F.col(f"`{f.name}`") for f in df.schema
                 if not isinstance(f.dataType, (MapType, VariantType))]
     return F.xxhash64(*hashable)
@@ -53,7 +54,7 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", shards: int = 16) -> Dat
     """
     docs = docs.drop("shard", "slot")
     marked = docs.select("*", jump_shard(F.col(key), shards).alias("shard"),
-                         _row_hash(docs).alias("__order"))
+                         row_hash(docs).alias("__order"))
     marked = marked.withColumn("__part", F.pmod("__order", F.lit(PARTS_PER_SHARD)))
     sizes = marked.groupBy("shard", "__part").agg(F.count("*").alias("__rows"))
     before = Window.partitionBy("shard").orderBy("__part").rowsBetween(
