@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tidemark.runtime import ship_package
 
 SHINGLE = 2
-#: Benchmarks are matched in blocks of about this many items, each small enough to send to all tasks.
-ITEMS_PER_BLOCK = 20_000
+#: Benchmarks are matched in blocks of about this many items and bytes, small enough to send to all tasks.
+ITEMS_PER_BLOCK, BYTES_PER_BLOCK = 20_000, 4 << 20
 
 #: Maps A-Z to lower case and every ASCII character but letters and digits to a space.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -152,7 +152,8 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wi
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
     items = items.dropna()
-    blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
+    count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(1, -(-count // ITEMS_PER_BLOCK), -(-size // BYTES_PER_BLOCK))
     matches = []
     for block in range(blocks):
         windows = defaultdict(list)
