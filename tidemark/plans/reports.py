@@ -135,9 +135,22 @@ def newest_first(report: DataFrame) -> DataFrame:
 
 
 def signal_counts_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bars carry each RSI signal in each regime (NULL regime included)."""
-    tagged = _tagged_signals(spark, data_dir)
-    return tagged.groupBy("regime", "signal").agg(F.count(F.lit(1)).alias("bars"))
+    """How many bars carry each RSI signal in each regime (NULL regime included).
+
+    Signals follow from the simple RSI alone, so nothing is Wilder-smoothed here.
+    """
+    raw, index_raw, thresholds = load_inputs(spark, data_dir)
+    averages = rsi.sma_of(rsi.price_changes_of(latest_of(raw, settings.CLEAN_AS_OF)))
+    ready = F.col("period_check") >= settings.RSI_PERIOD
+    simple = averages.select("trade_date", F.when(ready, ind.sma_rsi_columns()[1]).alias("sma_rsi"))
+    tagged = _with_regime(simple, periods_of(index_raw, thresholds))
+    return (tagged.groupBy("regime", ind.label_signal().alias("signal"))
+            .agg(F.count(F.lit(1)).alias("bars")))
+
+
+def _with_regime(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    return interval_join(rows, periods, on="trade_date", start="start_date", end="end_date",
+                         carry=["regime"], how="left")
 
 
 def _tagged_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +158,7 @@ def _tagged_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     smoothed = ind.wilder_smooth(rsi.sma_of(rsi.price_changes_of(latest_of(raw, settings.CLEAN_AS_OF))),
                                  keep=("trade_date", "period_check", "close"))
     facts = ind.rsi_rows(smoothed, extra=("close",))
-    tagged = interval_join(facts, periods_of(index_raw, thresholds), on="trade_date",
-                           start="start_date", end="end_date", carry=["regime"], how="left")
-    return tagged.withColumn("signal", ind.label_signal())
+    return _with_regime(facts, periods_of(index_raw, thresholds)).withColumn("signal", ind.label_signal())
 
 
 def bars_without_index_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,10 +95,8 @@ def current_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wilder_seed_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers whose Wilder seed at row 14 differs from the simple averages there."""
-    latest = _latest(spark, data_dir)
-    sma = sma_of(price_changes_of(latest)).filter(F.col("rn") == settings.RSI_PERIOD)
-    wild = wilder_of(smoothed_of(latest)).filter(F.col("rn") == settings.RSI_PERIOD)
-    m = sma.alias("s").join(wild.alias("w"), ["ticker", "trade_date"], "inner")
-    bad = ((F.abs(F.col("w.wilder_gain") - F.col("s.sma_gain")) > 1e-9) |
-           (F.abs(F.col("w.wilder_loss") - F.col("s.sma_loss")) > 1e-9))
-    return m.filter(bad).select("ticker", "trade_date")
+    averages = sma_of(price_changes_of(_latest(spark, data_dir)))
+    seeds = ind.wilder_smooth(averages.filter(F.col("rn") <= settings.RSI_PERIOD), period=settings.RSI_PERIOD)
+    bad = ((F.abs(F.col("wilder_gain") - F.col("sma_gain")) > 1e-9)
+           | (F.abs(F.col("wilder_loss") - F.col("sma_loss")) > 1e-9))
+    return seeds.filter((F.col("rn") == settings.RSI_PERIOD) & bad).select("ticker", "trade_date")
