@@ -123,9 +123,11 @@ class WordEncoder:
         """The ids of distinct words in a row, and how many each has.
 
         A plain word with one symbol at its end is put together from these two.
+        Its last letter must be an ASCII one: others may become a letter and a
+        combining mark, which the tokenizer joins with the symbol.
         """
         stems = pc.utf8_rtrim(words, characters=_SYMBOLS)
-        two = pc.and_(pc.utf8_is_alpha(stems),
+        two = pc.and_(pc.and_(pc.utf8_is_alpha(stems), pc.string_is_ascii(pc.utf8_slice_codeunits(stems, -1))),
                       pc.equal(pc.subtract(pc.binary_length(words), pc.binary_length(stems)), 1))
         parts = pa.concat_arrays([pc.if_else(two, stems, words),
                                   pc.if_else(two, pc.utf8_slice_codeunits(words, -1), "")]).dictionary_encode()
@@ -140,7 +142,9 @@ class WordEncoder:
         if not self.by_word:
             end = np.array([end_id], self.dtype).tobytes()
             return pa.array([ids + end for ids in self._ids(texts.to_pylist())], pa.large_binary())
-        words = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
+        # A mark may join a small letter but not its capital, so these keep their case.
+        lower = pc.if_else(pc.match_substring_regex(texts, r"[A-Z]\p{M}"), texts, pc.ascii_lower(texts))
+        words = pc.split_pattern(pc.replace_substring(lower, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         flat, runs = _laid_out(*self._word_ids(coded.dictionary), coded.indices.to_numpy())
         lengths = pc.list_value_length(words).to_numpy()
