@@ -18,8 +18,13 @@ from tidemark.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told."""
+    """Keep the documents whose language can be told.
+
+    Without any labelled text to learn from, these are all documents with a letter.
+    """
     net = language_id.fit(spark, docs)
+    if net is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(spark, docs, net)
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 

@@ -30,6 +30,12 @@ def test_stages_take_effect_on_all_rows(spark):
         assert kept["mixing"].groupBy("doc_id").count().filter("count > 3").count() == 0
 
 
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 %", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [(1, "some words", None)]
+
+
 def test_near_duplicates_with_repeated_ids(spark):
     # Made-up texts: ids 5 and null come with two texts each, and one row is there three times.
     one, two, three = ("made up text number " + " ".join(w * n for n in range(1, 40)) for w in ("ab", "cde", "f"))
