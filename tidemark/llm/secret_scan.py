@@ -30,7 +30,7 @@ HEX = r"[0-9a-f]{24,}"
 WINDOW = 20
 #: Character classes: kind, characters, candidate pattern, least entropy of a window in bits.
 CLASSES = [
-    ("hex_entropy", "0123456789abcdefABCDEF", r"(?<![A-Za-z0-9+/_=-])[0-9a-fA-F]{20,}(?![A-Za-z0-9+/_=-])", 3.0),
+    ("hex_entropy", "0123456789abcdefABCDEF", r"(?<![A-Za-z0-9])[0-9a-fA-F]{20,}(?![A-Za-z0-9])", 3.0),
     ("key_entropy", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-",
      r"[A-Za-z0-9+/_=-]{20,}", 3.7),
 ]
