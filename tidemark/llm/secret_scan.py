@@ -4,8 +4,8 @@ Patterns find assigned passwords, access keys and long hexadecimal strings.
 Beyond them, every long run of characters of one class is a candidate.  A window
 slides over it, and the Shannon entropy of the window's characters follows from
 the count of the character that enters and of the one that leaves.  Stretches
-whose windows are as mixed as random keys are reported, unless an allow list
-names them as harmless.
+whose windows are as mixed as random keys are reported, without the parts that
+an allow list names as harmless.
 
 All work is done by Spark's own functions.  Positions are code points.
 """
@@ -35,7 +35,7 @@ CLASSES = [
      r"[A-Za-z0-9+/_=-]{20,}", 3.7),
 ]
 #: Harmless strings: words and slugs without digits, UUIDs, and placeholders.
-ALLOWED = [r"^[A-Za-z]*([/_=+-]+[A-Za-z]*)*$",
+ALLOWED = [r"^[A-Za-z/_=+-]*$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
            r"(?i)example|placeholder|0123456789|abcdefghij|x{8}"]
 
@@ -118,10 +118,27 @@ def _mixed_stretch(value: Column, alphabet: str, least_bits: float) -> Column:
     return F.aggregate(steps, start, lambda state, step: slide(note(state), step), note)
 
 
+def _not_harmless(match: Column, harmless: str) -> Column:
+    """What is left of a match without its harmless parts: start and value of each piece.
+
+    Separators bound the parts, so a key next to a harmless word is left.
+    """
+    value = match["value"]
+    part = rf"[/_=+-]?(?<![A-Za-z0-9])[A-Za-z0-9]*?(?:{harmless})[A-Za-z0-9]*[/_=+-]?"
+    cuts = _matches(value, part)
+    starts = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda c: c["end"]))
+    ends = F.concat(F.transform(cuts, lambda c: c["start"]), F.array(F.length(value)))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.struct(
+        (match["start"] + start).alias("start"), F.substring(value, start + 1, end - start).alias("value")))
+    left = F.filter(pieces, lambda p: (F.length(p["value"]) >= WINDOW) & ~p["value"].rlike(harmless))
+    whole = F.array(F.struct(match["start"].alias("start"), value.alias("value")))
+    return F.when(value.rlike(harmless), left).otherwise(whole)
+
+
 def _entropy_spans(text: Column, kind: str, alphabet: str, pattern: str, least_bits: float,
                    allowed: list[str]) -> Column:
     harmless = "|".join(f"(?:{a})" for a in allowed) or "(?!)"
-    candidates = F.filter(_matches(text, pattern), lambda m: ~m["value"].rlike(harmless))
+    candidates = F.flatten(F.transform(_matches(text, pattern), lambda m: _not_harmless(m, harmless)))
     found = F.transform(candidates, lambda m: F.struct(
         m["start"].alias("at"), _mixed_stretch(m["value"], alphabet, least_bits).alias("window")))
     mixed = F.filter(found, lambda f: f["window"]["first"].isNotNull())
@@ -142,7 +159,8 @@ def scan(docs: DataFrame, text_col: str = "text", allowed: list[str] | None = No
     """``docs`` with the array ``secrets`` of (start, kind, end), by start and then kind.
 
     ``kind`` is a position in KINDS.  ``allowed`` are patterns of harmless strings;
-    they suppress only what entropy finds.  Null and empty texts have no secrets.
+    they suppress only what entropy finds, and only the parts between separators
+    in which they occur.  Null and empty texts have no secrets.
     A column of this name in ``docs`` is replaced, and repeated rows stay.
     """
     allowed = ALLOWED if allowed is None else allowed
