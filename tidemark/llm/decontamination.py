@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
 from tidemark.runtime import ship_package
 
 SHINGLE = 2
@@ -144,8 +146,10 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wi
     contaminated.  Columns of these names in ``docs`` are replaced.  Null and
     empty texts have no words and hit nothing; items without words or without
     an id have no windows; items with equal texts are all reported, repeated
-    ids once.  The benchmark is matched in blocks of bounded size, each in one
-    pass over the documents' rows, which are never shuffled.
+    ids once.  The benchmark is matched in blocks of bounded size, each in a pass
+    of its own, so that no process holds more than one.  What several blocks
+    find is stored by text and joined to the documents; a single block needs no
+    shuffle.
     """
     ship_package(spark)
     added = ["n_words", "n_hit", "hit_spans", "hit_items", "contaminated"]
@@ -154,7 +158,8 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wi
     items = items.dropna()
     count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     blocks = max(1, -(-count // ITEMS_PER_BLOCK), -(-size // BYTES_PER_BLOCK))
-    matches = []
+    text = F.sha2(F.col(text_col).cast("binary"), 256).alias("__text")
+    hits = []
     for block in range(blocks):
         windows = defaultdict(list)
         own = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
@@ -164,12 +169,24 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, wi
         wanted = {s for w in windows for s in _window_shingles(w)}
         counts = shingle_counts(spark, docs, text_col, wanted) if wanted else {}
         index = rarest_shingle_index(windows, counts)
-        matches.append(_matches(F.col(text_col), spark.sparkContext.broadcast(index),
-                                sorted({len(s) for s in index})))
-    names = [f"__match{i}" for i in range(blocks)]
-    marked = docs.select(*kept, *(m.alias(n) for m, n in zip(matches, names)))
-    spans = F.flatten(F.array(*(F.col(n)["spans"] for n in names)))
-    hit = F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n)["items"] for n in names)))))
-    return marked.select(*kept, F.col(names[0])["n_words"].alias("n_words"),
+        shared = spark.sparkContext.broadcast(index)
+        match = _matches(F.col(text_col), shared, sorted({len(s) for s in index})).alias("__match")
+        if blocks > 1:
+            own = docs.select(text, match).filter(F.size("__match.items") > 0)
+            hits.append(stored(spark, own.groupBy("__text").agg(F.first("__match").alias("__match")), "benchmark-hits"))
+            shared.destroy()
+    if blocks > 1:
+        merged = reduce(DataFrame.union, hits).groupBy("__text").agg(
+            F.array_sort(F.flatten(F.collect_list("__match.spans"))).alias("__spans"),
+            F.flatten(F.collect_list("__match.items")).alias("__items"))
+        only_words = _matches(F.col(text_col), spark.sparkContext.broadcast({}), []).alias("__match")
+        marked = docs.select(*kept, text, only_words).join(merged, "__text", "left")
+        spans, found = (F.coalesce(name, own) for name, own in (("__spans", F.col("__match.spans")),
+                                                                ("__items", F.col("__match.items"))))
+    else:
+        marked = docs.select(*kept, match)
+        spans, found = F.col("__match.spans"), F.col("__match.items")
+    hit = F.array_sort(F.array_distinct(found))
+    return marked.select(*kept, F.col("__match.n_words").alias("n_words"),
                          _hit_words(spans).alias("n_hit"), spans.alias("hit_spans"),
                          hit.alias("hit_items"), (F.size(hit) > 0).alias("contaminated"))
