@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, digest_index, language_id, line_dedup, mixing,
-                          secret_scan, sharding, simhash, token_files, warc)
+from tidemark.llm import (centroids, decontamination, digest_index, language_id, line_dedup, mixing,
+                          periodic_runs, secret_scan, sharding, simhash, token_files, warc)
 from tidemark.sources.tables import read_table
 from tidemark.workspace import new_workspace
 
@@ -16,6 +16,7 @@ DOCUMENTS = "documents"
 BENCHMARK = "benchmark"
 LABELS = "labels"
 PAGES = "pages"
+EMBEDDINGS = "embeddings"
 
 #: One document in this many is held out of training, by a checksum of its id.
 FOLDS = 5
@@ -120,3 +121,31 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(secret_scan.listed(base).cast("binary"), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("secrets")).alias("spans"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """The strongest run of each document, and digests of all its runs and of what is left without them.
+
+    The strongest run has most periods; then the earliest and shortest-period one counts.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"] / r["period"], -r["start"], -r["period"], r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"], F.lit("\n")))
+    listed = F.replace(F.array_join(lines, ""), F.lit(",\n"), F.lit("\n"))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                         F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+                         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+    start, period, length = -F.col("best.col2"), -F.col("best.col3"), F.col("best.length")
+    return found.select("doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+                        F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
+                        "runs_sha256", "collapsed_sha256")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings, started from the vectors with the smallest digests of their ids."""
+    vectors = read_table(spark, data_dir, EMBEDDINGS).select("vec_id", "embedding")
+    start = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found = centroids.cluster_vectors(spark, vectors, start)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"))
