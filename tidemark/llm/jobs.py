@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (centroids, decontamination, digest_index, language_id, line_dedup, mixing,
-                          periodic_runs, secret_scan, sharding, simhash, token_files, warc)
+                          page_text, periodic_runs, secret_scan, sharding, simhash, token_files, warc)
 from tidemark.sources.tables import read_table
 from tidemark.workspace import new_workspace
 
@@ -149,3 +149,9 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     found = centroids.cluster_vectors(spark, vectors, start)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract_text(spark, read_table(spark, data_dir, PAGES))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
