@@ -208,9 +208,12 @@ def main_text(lines: list[tuple[str, int]], shared=(), copied: float = 0.9) -> s
 
 
 def _line_digests(pages: pa.Array) -> pa.Array:
-    digests = [[xxhash.xxh64_intdigest(line) - (1 << 63) for line, _ in text_lines(page.as_py() or "")]
-               for page in pages]
-    return pa.array(digests, pa.list_(pa.int64()))
+    rows = []
+    for page in pages:
+        lines = text_lines(page.as_py() or "")
+        rows.append({"lines": [xxhash.xxh64_intdigest(line) - (1 << 63) for line, _ in lines],
+                     "marked": any(kind == ARTICLE for _, kind in lines)})
+    return pa.array(rows, pa.struct([("lines", pa.list_(pa.int64())), ("marked", pa.bool_())]))
 
 
 def _shared(path: pa.Array, lines: pa.Array, other_path: pa.Array, other_lines: pa.Array) -> pa.Array:
@@ -237,24 +240,29 @@ def extract_text(spark: SparkSession, pages: DataFrame, url_col: str = "url", ht
     ``text`` in ``pages`` is replaced.
 
     Only line digests are sorted, dealt into ranges of host and path, so a huge site
-    is spread over many tasks.
+    is spread over many tasks.  What pages share is joined only to pages that it can
+    change, those without an article element.
     """
     ship_package(spark)
     site = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)[^/?#]*([^?#]*)"
     host = F.lower(F.regexp_extract(url_col, site, 1))
     digest = F.sha2(F.col(html_col).cast("binary"), 256)
-    lines = F.arrow_udf(_line_digests, "array<bigint>").asNondeterministic()(F.col(html_col))
+    read = F.arrow_udf(_line_digests, "lines array<bigint>, marked boolean").asNondeterministic()(F.col(html_col))
     known = pages.filter(F.length(host) > 0).select(
-        host.alias("host"), digest.alias("page"), F.regexp_extract(url_col, site, 2).alias("path"), lines.alias("lines"))
-    known = known.filter(F.size("lines") > 0).groupBy("host", "page").agg(F.min(F.struct("path", "lines")).alias("p"))
-    known = known.select("host", "p.path", "page", "p.lines")
-    neighbours = last_before(known, ["host", "path", "page"], F.struct("host", "page", "path", "lines"), "other")
+        host.alias("host"), digest.alias("page"), F.regexp_extract(url_col, site, 2).alias("path"), read.alias("read"))
+    known = known.groupBy("host", "page").agg(F.min(F.struct("path", "read.lines", "read.marked")).alias("p"))
+    known = known.select("host", "p.path", "page", "p.lines", "p.marked").filter(F.size("lines") > 0)
+    neighbours = last_before(known, ["host", "path", "page"],
+                             F.struct("host", "page", "path", "lines", "marked"), "other")
     compare = F.arrow_udf(_shared, "near int, own array<int>, other array<int>").asNondeterministic()
     pairs = neighbours.filter(F.col("host") == F.col("other.host")).select(
-        "host", "page", F.col("other.page").alias("other"), compare("path", "lines", "other.path", "other.lines").alias("s"))
-    sides = F.explode(F.array(F.struct("page", "s.near", F.col("s.own").alias("shared")),
-                              F.struct(F.col("other").alias("page"), "s.near", F.col("s.other").alias("shared"))))
-    nearest = (pairs.select("host", sides.alias("side")).groupBy("host", F.col("side.page").alias("page"))
+        "host", "page", "marked", "other",
+        compare("path", "lines", "other.path", "other.lines").alias("s"))
+    sides = F.explode(F.array(
+        F.struct("page", "marked", "s.near", F.col("s.own").alias("shared")),
+        F.struct("other.page", "other.marked", "s.near", F.col("s.other").alias("shared"))))
+    nearest = (pairs.select("host", sides.alias("side")).filter(~F.col("side.marked"))
+               .groupBy("host", F.col("side.page").alias("page"))
                .agg(F.max(F.struct("side.near", "side.shared")).alias("n"))
                .filter(F.size("n.shared") > 0)
                .select(F.col("host").alias("__host"), F.col("page").alias("__page"), F.col("n.shared").alias("__shared")))
