@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators.merge import KeyedTable
-from tidemark.plans import incremental, ingest, regimes, snapshots
+from tidemark.plans import drop_folder, incremental, ingest, regimes, snapshots
 from tidemark.sources import csv_files, landing
 from tidemark.streaming import jobs
 from tidemark.workspace import new_workspace
@@ -148,3 +148,17 @@ def test_stream_reads_an_ordinary_drop_folder(spark, tmp_path):
         jobs.run_to_end(landing.stream_landed_files(spark, str(tmp_path / "drop")), handler, f"{tmp_path}/progress")
     assert spark.read.parquet(f"{tmp_path}/raw").select(F.dayofmonth("trade_date").alias("d")).collect() == [(2,), (3,)] \
         or spark.read.parquet(f"{tmp_path}/raw").count() == 2
+
+
+def test_an_odd_file_never_stops_a_load(spark):
+    # Made-up files: one never closes a quote, with much text behind it.
+    good = "Date,Ticker,Open,High,Low,Close,Volume\n2025-01-02,AB1,1,1,1,1,5\n"
+    files = spark.createDataFrame([("stocks/a.csv", good), ("stocks/b.csv", good + '2025-01-03,"AB1,' + "1,2\n" * 100_000)],
+                                  "path string, content string")
+    records = drop_folder.file_records(files, "stocks").select("path", "reason").collect()
+    assert sorted(map(tuple, records), key=str) == sorted(
+        [("stocks/a.csv", None), ("stocks/b.csv", None), ("stocks/b.csv", "field_count")], key=str)
+    lines = [("stocks/a.csv", i, line) for i, line in enumerate(good.split("\n")[:2] + ['""' * 100_000 + ",1"], 1)]
+    bars, refused = landing.parse_stock_lines(
+        spark.createDataFrame(lines, "file_name string, line_no int, line string"), F.lit(None).cast("timestamp_ntz"))
+    assert bars.count() == 1 and [r.reason for r in refused.collect()] == ["field_count"]
