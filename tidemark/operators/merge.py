@@ -141,6 +141,10 @@ class KeyedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def months(self) -> list[int]:
+        """The trade months that the table holds, newest first."""
+        return sorted(self._state()[2], reverse=True)
+
     def high_water(self):
         """Latest ``time`` in the table, from its newest month, or None when absent or empty."""
         months = self._state()[2]

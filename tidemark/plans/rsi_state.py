@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.literals import ts_ntz
 from tidemark.operators import indicators as ind
 from tidemark.operators import rsi_state as st
+from tidemark.operators.merge import merge_upsert
 from tidemark.plans import rsi, settings
 from tidemark.plans.regimes import latest_of
 from tidemark.sources import tables
@@ -35,9 +36,13 @@ def resume(spark: SparkSession, raw: DataFrame, folder: str, run: int,
         state = spark.read.parquet(f"{folder}/state/run={run - 1}")
         new_series = st.extend_series(latest, state, period)
     new_series.write.mode("overwrite").parquet(f"{folder}/series/run={run}")
-    all_series = spark.read.parquet(*[f"{folder}/series/run={r}" for r in range(1, run + 1)])
-    st.series_state(all_series, period).write.mode("overwrite").parquet(f"{folder}/state/run={run}")
-    return st.rsi_from_series(spark.read.parquet(f"{folder}/series/run={run}"), period)
+    new_series = spark.read.parquet(f"{folder}/series/run={run}")
+    if run == 1:
+        after = st.series_state(new_series, period)
+    else:
+        after = merge_upsert(state, st.advance_state(state, new_series, period), ["ticker"])
+    after.write.mode("overwrite").parquet(f"{folder}/state/run={run}")
+    return st.rsi_from_series(new_series, period)
 
 
 def rsi_extend_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
