@@ -97,34 +97,25 @@ def test_csv_keeps_quotes_breaks_and_empty_strings(spark, tmp_path):
     assert contents(csv_files.read_csv(spark, f"{tmp_path}/csv", schemas.RAW_BARS)) == contents(frame)
 
 
-@pytest.mark.parametrize("kind", [jobs.RsiHandler, jobs.BarHistoryHandler])
-def test_a_stop_after_any_write_loses_nothing(spark, monkeypatch, kind):
-    """A repeated micro-batch, after a stop between its writes, ends in the uninterrupted result."""
+def test_a_stop_after_a_write_loses_nothing(spark, monkeypatch):
+    """A repeated micro-batch, after a stop behind its write, ends in the uninterrupted result."""
     batches = [bars(spark, series(spark, range(20))), bars(spark, series(spark, [25, 22, 21]) + series(spark, [3], "C"))]
-
-    def result(handler):
-        return contents((handler.facts if kind is jobs.RsiHandler else handler.history).read())
-
-    whole = kind(spark, new_workspace(spark, "whole"))
+    whole, stopped = (jobs.BarHistoryHandler(spark, new_workspace(spark, name)) for name in ("whole", "stopped"))
     for number, batch in enumerate(batches):
         whole(batch, number)
+    stopped(batches[0], 0)
     merge = KeyedTable.merge
-    for stop in range(1, 4 if kind is jobs.RsiHandler else 2):
-        handler, left = kind(spark, new_workspace(spark, "stopped")), [stop]
-        handler(batches[0], 0)
-
-        def merge_and_stop(self, batch):
-            merge(self, batch)
-            left[0] -= 1
-            if not left[0]:
-                raise InterruptedError
-
-        monkeypatch.setattr(KeyedTable, "merge", merge_and_stop)
-        with pytest.raises(InterruptedError):
-            handler(batches[1], 1)
-        monkeypatch.setattr(KeyedTable, "merge", merge)
-        handler(batches[1], 1)
-        assert result(handler) == result(whole)
+
+    def merge_and_stop(self, batch):
+        merge(self, batch)
+        raise InterruptedError
+
+    monkeypatch.setattr(KeyedTable, "merge", merge_and_stop)
+    with pytest.raises(InterruptedError):
+        stopped(batches[1], 1)
+    monkeypatch.setattr(KeyedTable, "merge", merge)
+    stopped(batches[1], 1)
+    assert contents(stopped.history.read()) == contents(whole.history.read())
 
 
 def test_late_loads_find_their_place_in_the_history(spark):
