@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,3 +154,29 @@ def test_an_odd_file_never_stops_a_load(spark):
     bars, refused = landing.parse_stock_lines(
         spark.createDataFrame(lines, "file_name string, line_no int, line string"), F.lit(None).cast("timestamp_ntz"))
     assert bars.count() == 1 and [r.reason for r in refused.collect()] == ["field_count"]
+
+
+def test_files_split_into_blocks_give_the_records_of_whole_files(spark, tmp_path):
+    """Made-up files with quotes, breaks and open ends, read in blocks of a few hundred bytes."""
+    rng = random.Random(6)
+    pieces = ['"a ""b"" c"', '"x,\n\n"",y"', '"', "n/a", "", '5" wide', "12", '"end"x', "\n", "\r\n", ",", ",", ",", "\n", '""', '"\n"']
+    (tmp_path / "stocks").mkdir()
+    for number in range(12):
+        text = "".join(rng.choices(pieces, k=700))
+        (tmp_path / "stocks" / f"{number}.csv").write_bytes(text.encode())
+    (tmp_path / "stocks" / "quotes.csv").write_text('"",' * 100_000 + "\n" + '""' * 100_000 + ",1\n")
+
+    def rows(records):
+        # Line ends differ: those of records are LF, and a file's last one is no text, even if a quote is open.
+        return sorted((r.file_name, r.line_no, [p.replace("\r", "").rstrip("\n") for p in r.parts]) for r in records.collect())
+
+    whole = landing.csv_records(landing.read_files(spark, f"{tmp_path}/stocks"))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+        spark.conf.set("spark.sql.files.openCostInBytes", "300")
+        assert rows(landing.read_records(spark, f"{tmp_path}/stocks", "[0-9]*.csv")) == [r for r in rows(whole) if r[0][0] != "q"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert rows(landing.read_records(spark, f"{tmp_path}/stocks", "q*.csv")) == [r for r in rows(whole) if r[0][0] == "q"]

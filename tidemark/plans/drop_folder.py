@@ -1,7 +1,7 @@
 """Load whole CSV files from a drop folder, and compare them with what is stored.
 
-Files are parsed record by record, so quoted fields may hold commas and line
-breaks.  The result says for each file what became of its records.
+Files of any size are split into records, whose quoted fields may hold commas and
+line breaks.  The result says for each file what became of its records.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions.literals import ts_ntz
+from tidemark.functions.literals import date_lit, ts_ntz
 from tidemark.operators.cleaning import conform_bars, newest_per_key
 from tidemark.plans import regimes, settings
 from tidemark.plans.ingest import read_or_empty
@@ -32,24 +32,38 @@ def source_files(files: DataFrame, source: str) -> DataFrame:
     return files.filter(F.col("path").rlike(rf"^{source}/[^/]+\.csv$"))
 
 
-def file_records(files: DataFrame, source: str) -> DataFrame:
-    """Data records of a source's files: path, line_no, line, their fields, and a reason if not good."""
+def judged(records: DataFrame, source: str) -> DataFrame:
+    """Data records of a source: path, line_no, line, their fields, and a reason if not good."""
     fields, numbers, _, _ = SOURCES[source]
-    records = landing.csv_records(source_files(files, source))
     return landing.judge_records(records, fields, numbers).withColumnRenamed("file_name", "path")
 
 
+def file_records(files: DataFrame, source: str) -> DataFrame:
+    """The data records in those of the ``files`` (path, content) that belong to a source."""
+    return judged(landing.csv_records(source_files(files, source)), source)
+
+
 def load_files(spark: SparkSession, files: DataFrame, source: str, table_paths: list[str],
                append_path: str, quarantine_path: str, loaded_at: str) -> DataFrame:
+    """Load the records of whole files (path, content); see :func:`load_records`."""
+    return load_records(spark, source_files(files, source), file_records(files, source), source, table_paths,
+                        append_path, quarantine_path, loaded_at)
+
+
+def load_records(spark: SparkSession, files: DataFrame, records: DataFrame, source: str, table_paths: list[str],
+                 append_path: str, quarantine_path: str, loaded_at: str) -> DataFrame:
     """Append a source's new good records, quarantine the bad ones, and report per file.
 
-    A record is new if the tables lack its key, NULL keys being equal.  Running
-    the same files again appends and quarantines nothing.
+    A record is new if the tables lack its key, NULL keys being equal; the tables
+    are read only over the records' dates.  Running the same files again appends
+    and quarantines nothing.
     """
     fields, numbers, schema, keys = SOURCES[source]
-    records = file_records(files, source)
+    records = records.checkpoint(eager=True)
     typed = landing.typed_rows(records, fields, numbers, ts_ntz(loaded_at), keep=("path",))
     stored = read_or_empty(spark, [*table_paths, append_path], schema)
+    first, last = typed.agg(F.min("trade_date"), F.max("trade_date")).first()
+    stored = stored.filter(F.col("trade_date").between(date_lit(first), date_lit(last))) if first else stored.limit(0)
     known = stored.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct().withColumn("_known", F.lit(True))
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     good = typed.join(known, same, "left").withColumn("known", F.coalesce("_known", F.lit(False)))
@@ -66,7 +80,7 @@ def load_files(spark: SparkSession, files: DataFrame, source: str, table_paths:
     rejected = refused.groupBy("path").agg(F.count("*").alias("rejected"))
     taken = good.groupBy("path").agg(F.count_if("known").alias("known"),
                                      F.count_if(~F.col("known")).alias("appended"))
-    report = source_files(files, source).select("path").join(rejected, "path", "left").join(taken, "path", "left")
+    report = files.select("path").join(rejected, "path", "left").join(taken, "path", "left")
     parts = [number(F.col(c)) for c in ("rejected", "known", "appended")]
     return report.select("path", F.lit(source).alias("source"), sum(parts[1:], parts[0]).alias("records"),
                          *[p.alias(n) for p, n in zip(parts, ("rejected", "known", "appended"))])
@@ -75,9 +89,13 @@ def load_files(spark: SparkSession, files: DataFrame, source: str, table_paths:
 def load_drop_folder(spark: SparkSession, folder: str, stored: dict[str, list[str]], target: str,
                      loaded_at: str) -> DataFrame:
     """Load all sources from an ordinary folder; new rows and refused records go below ``target``."""
-    files = landing.read_files(spark, folder)
-    reports = [load_files(spark, files, source, stored[source], f"{target}/{source}",
-                          f"{target}/refused-{source}", loaded_at).checkpoint(eager=True) for source in SOURCES]
+    files = landing.file_names(spark, folder)
+    records = landing.read_records(spark, folder, paths=rf"^({'|'.join(SOURCES)})/[^/]+\.csv$")
+    reports = []
+    for source in SOURCES:
+        own = judged(records.filter(F.col("file_name").startswith(f"{source}/")), source)
+        reports.append(load_records(spark, source_files(files, source), own, source, stored[source], f"{target}/{source}",
+                                    f"{target}/refused-{source}", loaded_at).checkpoint(eager=True))
     return reduce(DataFrame.unionByName, reports)
 
 
