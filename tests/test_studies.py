@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 from tidemark import schemas
-from tidemark.plans import (drop_folder, exports, incremental, quality, regimes, settings, studies,
-                            studies_sql, thresholds)
+from tidemark.plans import (drop_folder, exports, incremental, market_risk, market_risk_sql, quality, regimes,
+                            settings, studies, studies_sql, thresholds)
 from tidemark.sources import csv_files
 from tidemark.workspace import new_workspace
 
@@ -21,6 +21,8 @@ def test_studies_match_reference_sql(spark, scale):
     for job, sql in ((studies.series_gaps, studies_sql.SERIES_GAPS),
                      (studies.rsi_signal_returns, studies_sql.RSI_SIGNAL_RETURNS),
                      (studies.benchmark_beta_by_regime, studies_sql.BENCHMARK_BETA_BY_REGIME),
+                     (market_risk.stress_drawdowns, market_risk_sql.STRESS_DRAWDOWNS),
+                     (market_risk.calibrated_signals, market_risk_sql.CALIBRATED_SIGNALS),
                      (exports.stack_wide_bars, studies_sql.STACK_WIDE_BARS)):
         assert_same_rows(spark_rows(job(spark, folder)), duck_rows(sql, folder))
 
@@ -40,6 +42,25 @@ def test_repair_brings_the_mart_to_the_full_result(spark):
     assert incremental.repair_mart(mart, full).count() == 0
 
 
+def test_a_threshold_change_rewrites_only_its_months(spark):
+    raw, index, new = regimes.load_inputs(spark, data_dir("odd"))
+    old = thresholds.without_latest_version(new, settings.THRESHOLD_CHANGE_AS_OF)
+    mart = incremental.mart_table(spark, new_workspace(spark, "reclassify"))
+    incremental.refresh_mart(mart, raw, index, old, settings.CLEAN_AS_OF)
+    before, folders = mart.read().select("trade_date", "ticker", F.col("regime").alias("old_regime")), mart._state()[2]
+    periods = [regimes.periods_of(index, t) for t in (old, new)]
+    counts = thresholds.reclassify_mart_table(mart, *periods)
+    full = regimes.mart_of(raw, index, new, as_of=settings.CLEAN_AS_OF)
+    assert_same_rows(spark_rows(mart.read()), spark_rows(full))
+    expected = (full.join(before, ["trade_date", "ticker"]).filter(~F.col("regime").eqNullSafe(F.col("old_regime")))
+                .groupBy(F.trunc("trade_date", "month").alias("trade_month"), "old_regime", F.col("regime").alias("new_regime"))
+                .agg(F.count("*").alias("bars")))
+    assert_same_rows(spark_rows(counts), spark_rows(expected))
+    written = {month for month, folder in mart._state()[2].items() if folder != folders[month]}
+    assert written == {r.trade_month.year * 100 + r.trade_month.month for r in counts.collect()} != set(folders)
+    assert thresholds.reclassify_mart_table(mart, *periods).count() == 0
+
+
 def test_dropped_files_are_counted_and_loaded_once(spark, tmp_path):
     """The files are made up: quoted breaks, a bad number, a repeat and a lost header."""
     head = "Date,Ticker,Open,High,Low,Close,Volume\r\n"

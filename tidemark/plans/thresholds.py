@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.literals import date_lit
 from tidemark.operators import checks
+from tidemark.operators.intervals import interval_join
+from tidemark.operators.merge import KeyedTable
+from tidemark.operators.sizing import bounded_broadcast
 from tidemark.plans import regimes, settings
+from tidemark.plans.incremental import mart_table, refresh_mart
 from tidemark.sources import tables
 from tidemark.sources.csv_files import read_csv
 from tidemark.workspace import new_workspace
@@ -86,6 +90,38 @@ def threshold_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "threshold_change")
     regimes.daily_regimes_of(regimes.index_with_versions(index_raw, thr)).write.parquet(f"{ws}/daily_regimes")
     regimes.periods_of(index_raw, thr).write.mode("overwrite").parquet(f"{ws}/regime_periods")
-    from tidemark.plans.incremental import mart_table, refresh_mart
     refresh_mart(mart_table(spark, f"{ws}/regime_mart"), raw, index_raw, thr, settings.CLEAN_AS_OF)
     return impact
+
+
+def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Calendar days that two tables of regime periods label differently, with the label in ``new``."""
+    span = old.unionByName(new).agg(F.min("start_date").alias("first"), F.max("end_date").alias("last")).filter("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("trade_date"))
+    for periods, name in ((old, "_old"), (new, "_new")):
+        days = interval_join(days, periods, on="trade_date", start="start_date", end="end_date",
+                             carry=["regime"], how="left").withColumnRenamed("regime", name)
+    return days.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select("trade_date", "_new")
+
+
+def reclassify_mart_table(mart: KeyedTable, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Give the bars in ``mart`` the regimes of new periods; returns how many changed by month and label.
+
+    Only months with a day that changes its regime are read, and only those with
+    a bar on such a day are written.  Running it again changes nothing.
+    """
+    days = changed_days(old, new).checkpoint(eager=True)
+    bars = mart.read_months(mart.months_of(days)).join(bounded_broadcast(days), "trade_date")
+    changed = bars.filter(~F.col("regime").eqNullSafe(F.col("_new"))).checkpoint(eager=True)
+    mart.merge(changed.withColumn("regime", F.col("_new")).select(mart.read_months([]).columns))
+    return changed.groupBy(F.trunc("trade_date", "month").alias("trade_month"), F.col("regime").alias("old_regime"),
+                           F.col("_new").alias("new_regime")).agg(F.count("*").alias("bars"))
+
+
+def reclassify_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the newest threshold version into a mart that was built without it."""
+    raw, index_raw, thr = regimes.load_inputs(spark, data_dir)
+    old = without_latest_version(thr, settings.THRESHOLD_CHANGE_AS_OF)
+    mart = mart_table(spark, new_workspace(spark, "reclassified_mart") + "/mart")
+    refresh_mart(mart, raw, index_raw, old, settings.CLEAN_AS_OF)
+    return reclassify_mart_table(mart, regimes.periods_of(index_raw, old), regimes.periods_of(index_raw, thr))
