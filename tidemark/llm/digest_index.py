@@ -43,6 +43,10 @@ class DigestIndex:
         """One row per digest: digest and keep_id."""
         return self.spark.table(self.name)
 
+    def close(self) -> None:
+        """Take the index out of this session's catalog; its folder stays and can be opened again."""
+        self.spark.sql(f"DROP TABLE `{self.name}`")
+
     def append(self, digests: DataFrame) -> None:
         """Add the rows whose digest the index lacks; ``digests`` has each digest once."""
         known = self.rows().select("digest").hint("merge")
@@ -68,7 +72,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, index: DigestIndex,
     groups = hashed.groupBy("digest").agg(F.min("doc_id").alias("keep_id"),
                                           F.count("*").alias("group_size"))
     index.append(groups)
-    kept = groups.select("digest", "group_size").join(index.rows(), "digest")
+    # Stored, it meets the rows in a join with shuffles on both sides, where Spark splits the copies of one text.
+    kept = stored(spark, groups.select("digest", "group_size").join(index.rows(), "digest"), "kept-texts")
     return hashed.join(kept, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

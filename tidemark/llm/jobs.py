@@ -18,6 +18,8 @@ LABELS = "labels"
 PAGES = "pages"
 EMBEDDINGS = "embeddings"
 
+#: Digests in one bucket of an index, some 100 MB.
+ROWS_PER_BUCKET = 2_000_000
 #: One document in this many is held out of training, by a checksum of its id.
 FOLDS = 5
 
@@ -76,9 +78,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with equal texts, loaded into an empty digest index."""
-    folder = new_workspace(spark, "digest-index")
-    index = digest_index.DigestIndex(spark, folder, folder.rpartition("/")[2].replace("-", "_"))
-    return digest_index.deduplicate(spark, read_table(spark, data_dir, DOCUMENTS), index)
+    folder, docs = new_workspace(spark, "digest-index"), read_table(spark, data_dir, DOCUMENTS)
+    index = digest_index.DigestIndex(spark, folder, folder.rpartition("/")[2].replace("-", "_"),
+                                     buckets=max(64, docs.count() // ROWS_PER_BUCKET))
+    found = digest_index.deduplicate(spark, docs, index)
+    index.close()
+    return found
 
 
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:

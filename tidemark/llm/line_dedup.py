@@ -7,10 +7,12 @@ too close to the threshold to be sure are counted exactly.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import stored
+from tidemark.runtime import ship_package
 
 #: Sketches have 2 to this power registers.
 SKETCH_BITS = 10
@@ -30,6 +32,15 @@ def site_spread(lines: DataFrame, keys: list[str], site: str, min_sites: int) ->
         exact.filter(F.col("sites") >= min_sites).select(*keys))
 
 
+def _without_lines(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Texts without the lines at the given places."""
+    left = []
+    for text, own in zip(texts.to_pylist(), places.to_pylist()):
+        removed = set(own or ())
+        left.append(text and "\n".join(line for i, line in enumerate(text.split("\n")) if i not in removed))
+    return pa.array(left, pa.string())
+
+
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, min_sites: int = 10,
                      id_col: str = "doc_id", text_col: str = "text",
                      site_col: str = "source") -> DataFrame:
@@ -41,6 +52,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, min_sites: int = 10,
     lines.  Rows with a null site count as one more site.  Repeated rows are
     all returned, and an empty table gives an empty result.
     """
+    ship_package(spark)
     text = F.col(text_col)
     # Rows and lines are known by 96-bit hashes.
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"),
@@ -52,13 +64,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, min_sites: int = 10,
              .select("row1", "row2", "site", "place", F.xxhash64("line").alias("line1"),
                      F.hash("line").alias("line2")))
     lines = stored(spark, lines, "lines")
-    boilerplate = site_spread(lines, ["line1", "line2"], "site", min_sites)
+    # Stored, it meets the lines in a join with shuffles on both sides, where Spark splits a very common line.
+    boilerplate = stored(spark, site_spread(lines, ["line1", "line2"], "site", min_sites), "boilerplate")
     removed = (lines.join(boilerplate, ["line1", "line2"], "left_semi")
                .groupBy("row1", "row2").agg(F.collect_set("place").alias("places")))
-    parts = F.split("text", "\n", -1)
-    kept = F.filter(parts, lambda _, i: ~F.array_contains("places", i))
+    without = F.arrow_udf(_without_lines, "string")(F.when(F.col("places").isNotNull(), F.col("text")), "places")
     return rows.join(removed, ["row1", "row2"], "left").select(
-        "doc_id", F.when(F.col("places").isNull(), F.col("text"))
-        .otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).alias("n_lines"),
+        "doc_id", F.when(F.col("places").isNull(), F.col("text")).otherwise(without).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))).alias("n_lines"),
         F.coalesce(F.size("places"), F.lit(0)).alias("n_removed"))

@@ -27,6 +27,9 @@ ASSIGNED_CHARS = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 
+#: Matches placed together.
+BLOCK = 300
+
 WINDOW = 20
 #: Character classes: kind, characters, candidate pattern, least entropy of a window in bits.
 CLASSES = [
@@ -40,15 +43,19 @@ ALLOWED = [r"^[A-Za-z/_=+-]*$",
            r"(?i)example|placeholder|0123456789|abcdefghij|x{8}"]
 
 _SPAN = "struct<start:int,kind:int,end:int>"
+_FOUND = "array<struct<start:int,end:int,value:string>>"
 _NONE = f"array<{_SPAN}>"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches in order: start, end and the matched string."""
-    regex = F.lit(pattern)
+    """All matches in order: start, end and the matched string.
+
+    Spark copies what a fold has gathered at every step.  So matches are placed in
+    blocks, each from its own start, and then moved to where their block starts.
+    """
     between = F.transform(F.split(text, pattern, -1), F.length)
-    pairs = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("value"))
-    none = F.lit(None).cast("array<struct<start:int,end:int,value:string>>")
+    pairs = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    none = F.coalesce(F.lit(None).cast(_FOUND), F.array().cast(_FOUND))
 
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["gap"]
@@ -57,9 +64,22 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.when(pair["value"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found")))
 
-    empty = F.coalesce(none, F.array().cast("array<struct<start:int,end:int,value:string>>"))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), place,
-                       lambda state: state["found"])
+    def placed(block: Column) -> Column:
+        return F.aggregate(block, F.struct(F.lit(0).alias("at"), none.alias("found")), place)
+
+    def moved(block: Column, start: Column) -> Column:
+        return F.transform(block["found"], lambda m: F.struct(
+            (start + m["start"]).alias("start"), (start + m["end"]).alias("end"), m["value"].alias("value")))
+
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)),
+                             lambda ends, block: F.concat(ends, F.array(F.element_at(ends, -1) + block["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), moved))
+
+    # An array of one element gives its value a name, so that it is computed once.
+    blocks = F.element_at(F.transform(F.array(pairs), lambda all_: F.transform(
+        F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda i: placed(F.slice(all_, i, F.lit(BLOCK))))), 1)
+    return F.element_at(F.transform(F.array(blocks), joined), 1)
 
 
 def _span(match: Column, kind: str) -> Column:

@@ -70,14 +70,16 @@ def _record(page: dict, date: str) -> bytes:
 
 def write_archives(spark: SparkSession, pages: DataFrame, folder: str, id_col: str = "page_id",
                    url_col: str = "url", content_col: str = "html",
-                   date: str = "1970-01-01T00:00:00Z") -> None:
+                   date: str = "1970-01-01T00:00:00Z", archive_bytes: int = 256 << 20,
+                   archive_rows: int = 50_000) -> None:
     """Write one record per page to archives in ``folder``.
 
     Of pages with equal contents of at least 100 bytes, the one with the smallest
     id is a response and the others revisit it; repeated rows of that id are all
     responses.  Null content is empty, a page without a URL gets no target, and
-    an empty table gives files without records.  Each partition of the pages
-    becomes one archive, so Spark's partition sizes bound the files.
+    an empty table gives files without records.  An archive ends after
+    ``archive_bytes`` or ``archive_rows`` frames, and the next one starts with the
+    dictionary again.
     """
     ship_package(spark)
     content = F.encode(F.coalesce(content_col, F.lit("")), "UTF-8")
@@ -99,18 +101,28 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, id_col: s
             known = zstandard.ZstdCompressionDict(data)
             known.precompute_compress(level=3)
             compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_checksum=True)
-            frames = [_DICTIONARY.to_bytes(4, "little") + len(data).to_bytes(4, "little") + data]
+            first = [_DICTIONARY.to_bytes(4, "little") + len(data).to_bytes(4, "little") + data]
         else:
-            compressor, frames = zstandard.ZstdCompressor(level=3, write_checksum=True), []
+            compressor, first = zstandard.ZstdCompressor(level=3, write_checksum=True), []
+        rows = size = 0
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                frames += [compressor.compress(_record(page, date))
-                           for page in batch.slice(start, 256).to_pylist()]
-                yield pa.RecordBatch.from_pydict({"frame": frames})
                 frames = []
-
-    (records.mapInArrow(compress, "frame binary")
-     .select(F.col("frame").cast("string")).write.option("lineSep", _SEPARATOR).text(folder))
+                for page in batch.slice(start, 256).to_pylist():
+                    if rows % archive_rows == 0:
+                        frames += first
+                        rows += len(first)
+                    frames.append(compressor.compress(_record(page, date)))
+                    rows, size = rows + 1, size + len(frames[-1])
+                    if size >= archive_bytes:
+                        # Spark starts a file every so many rows; empty ones fill up this archive.
+                        missing = -rows % archive_rows
+                        frames += [b""] * missing
+                        rows, size = rows + missing, 0
+                yield pa.RecordBatch.from_pydict({"frame": pa.array(frames, pa.binary())})
+
+    (records.mapInArrow(compress, "frame binary").select(F.col("frame").cast("string"))
+     .write.option("lineSep", _SEPARATOR).option("maxRecordsPerFile", archive_rows).text(folder))
 
 
 def _frames(data: memoryview) -> Iterator[bytes]:
