@@ -60,10 +60,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     Different documents under one id are all taken as often as the one taken most.
     """
     mixed = mixing.mix(spark, docs, quality_weights(spark, data_dir))
-    copies = (mixed.filter("copies > 0").groupBy(F.col("doc_id").alias("id"))
-              .agg(F.max("copies").alias("copies")))
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]))
-    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("__copy")).drop("__copy")
+    copies = (mixed.filter("copies > 0").groupBy(F.col("doc_id").alias("__id"))
+              .agg(F.max("copies").alias("__copies")))
+    repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
+    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), "__copies")).alias("__copy")).drop("__copy")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
