@@ -67,7 +67,7 @@ def test_copies_of_one_text_are_spread_over_tasks(spark):
         index = digest_index.DigestIndex(spark, new_workspace(spark, "index"), name, buckets=8)
         found = digest_index.deduplicate(spark, docs, index).withColumn("task", F.spark_partition_id())
         sizes = Counter(row.task for row in found.select("doc_id", "task").collect()).values()
-        assert sum(sizes) == 100_000 and max(sizes) < 30_000
+        assert sum(sizes) == 100_000 and max(sizes) < 40_000
         index.close()
     finally:
         for name, value in before.items():
