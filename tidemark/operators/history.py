@@ -91,3 +91,26 @@ def as_of(history: DataFrame, moment: Column) -> DataFrame:
     """The versions valid at ``moment``: at most one per key."""
     return history.filter((F.col("valid_from") <= moment) &
                           (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+
+
+def overlay(history: DataFrame, other: DataFrame, keys, carry) -> DataFrame:
+    """``history`` cut wherever a version of ``other`` starts, with ``other``'s ``carry`` columns.
+
+    ``keys`` relate the histories and may be fewer than the keys of ``history``.
+    The pieces of a version cover its time without gaps; before the first
+    version of ``other``, the carried columns are NULL.  Both sides meet in an
+    equi-join on ``keys``, whose matches are exactly the pieces.
+    """
+    keys, carry = list(keys), list(carry)
+    known = other.select(*keys, *carry, F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+    # The time before the first version is a piece of its own.
+    unknown = other.groupBy(*keys).agg(F.min("valid_from").alias("_to"))
+    timeline = known.unionByName(unknown, allowMissingColumns=True)
+    timeline = timeline.withColumnsRenamed({k: f"_{k}" for k in keys})
+    meets = ((F.col("_to").isNull() | (F.col("_to") > F.col("valid_from")))
+             & (F.col("_from").isNull() | F.col("valid_to").isNull() | (F.col("_from") < F.col("valid_to"))))
+    for k in keys:
+        meets = meets & (F.col(k) == F.col(f"_{k}"))
+    pieces = history.join(timeline, meets, "left")
+    return (pieces.withColumn("valid_from", F.greatest("valid_from", "_from"))
+            .withColumn("valid_to", F.least("valid_to", "_to")).select(*history.columns, *carry))
