@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.workspace import shared_dir
+
 
 def last_before(df: DataFrame, order, value: Column, name: str = "before",
                 including_row: bool = False) -> DataFrame:
@@ -22,6 +24,7 @@ def last_before(df: DataFrame, order, value: Column, name: str = "before",
     into the value and compare it afterwards.  Ranges are checkpointed, since
     their limits must not change while they are read twice.
     """
+    shared_dir(df.sparkSession)
     order, held, part = list(order), f"__{name}", f"__part_{name}"
     ranged = (df.withColumn(held, value).repartitionByRange(*order)
               .withColumn(part, F.spark_partition_id()).checkpoint(eager=True))

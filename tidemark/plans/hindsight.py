@@ -25,7 +25,7 @@ def known_regimes_of(clean: DataFrame, regime_history: DataFrame, periods: DataF
     The regime depends on day and arrival only, so it is looked up once for
     each such pair, of which there are far fewer than bars.
     """
-    shared_dir(clean.sparkSession)
+    shared_dir(clean.sparkSession)  # so that tables can be checkpointed
     bars = (clean.filter(F.col("ticker").isNotNull()).groupBy("trade_date", "ticker")
             .agg(F.min("loaded_at").alias("arrived_at")).checkpoint(eager=True))
     history = regime_history.select("trade_date", "regime", "valid_from", "valid_to").checkpoint(eager=True)

@@ -30,7 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by "
             "all executors before running jobs that write tables")
     local = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
