@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -80,8 +80,13 @@ def within_lookback(source: DataFrame, high_water, days: int, time: str = "trade
     return source.filter(F.col(time) >= floor)
 
 
+def month_number(time: str) -> Column:
+    """The month of a date as ``yyyymm``; 0 for NULL."""
+    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)).cast("int")
+
+
 def _with_month(df: DataFrame, time: str) -> DataFrame:
-    return df.withColumn(PARTITION, F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0)).cast("int"))
+    return df.withColumn(PARTITION, month_number(time))
 
 
 class KeyedTable:
@@ -145,6 +150,10 @@ class KeyedTable:
         """The trade months that the table holds, newest first."""
         return sorted(self._state()[2], reverse=True)
 
+    def month_folders(self) -> dict[int, str]:
+        """Where each month's rows lie; a month gets another folder whenever it is written."""
+        return self._state()[2]
+
     def high_water(self):
         """Latest ``time`` in the table, from its newest month, or None when absent or empty."""
         months = self._state()[2]

@@ -6,7 +6,8 @@ Order of work, as a scheduler would run it once a day:
 2. rebuild the small index-side tables (daily regimes, periods);
 3. merge the gold tables: the regime mart past its high-water mark and the
    RSI table over its look-back;
-4. run the check suite (failures are reported, not raised);
+4. run the check suite (failures are reported, not raised), on the gold
+   tables only over the months written since their last check;
 5. update both histories with one SCD-2 run each, the bar history from
    the day's loads only.
 
@@ -23,6 +24,7 @@ from tidemark import schemas
 from tidemark.operators.history import scd2_merge
 from tidemark.operators.merge import KeyedTable
 from tidemark.plans import incremental, ingest, quality, regimes, settings, snapshots
+from tidemark.plans.quality_months import MonthlyChecks
 from tidemark.sources import tables
 from tidemark.workspace import new_workspace
 
@@ -87,7 +89,10 @@ def run_daily(spark: SparkSession, lines: DataFrame, raw_bar_paths: list[str],
 
     built = quality.suite_tables(spark, raw, index_raw, thresholds, new_workspace(spark, "daily_checks"),
                                  as_of, mart.read(), facts.read())
-    report = quality.run_suite(declared, built, as_of)
+    monthly = MonthlyChecks(spark, f"{folder}/check_results", {"regime_mart_full": mart, "rsi_fact_full": facts})
+    gold = monthly.refresh(declared, as_of)
+    others = declared.join(F.broadcast(gold.select("check_id")), "check_id", "left_anti").select(*declared.columns)
+    report = quality.run_suite(others, built, as_of).unionByName(gold.drop("months", "checked"))
     failed = report.filter(F.col("status") != "pass").count()
     steps.append(("test", "check_suite", failed))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.literals import now, ts_ntz
 from tidemark.operators import checks
 from tidemark.operators import indicators as ind
+from tidemark.operators.merge import month_number
 from tidemark.plans import regimes, rsi, settings
 from tidemark.sources import tables
 from tidemark.workspace import new_workspace
@@ -70,11 +71,16 @@ def _violations(check, table: DataFrame, others: dict[str, DataFrame]) -> DataFr
     raise ValueError(f"check {check.check_id} has the unknown kind {check.kind!r}")
 
 
-def run_suite(declared: DataFrame, by_name: dict[str, DataFrame],
-              as_of: str | None = None) -> DataFrame:
-    """One row per declared check: check_id, table_name, severity, failures and status."""
+def check_results(declared: list, by_name: dict[str, DataFrame], as_of: str | None = None,
+                  by_month: bool = False) -> DataFrame:
+    """Failures of each check: check_id, table_name, severity and failures.
+
+    With ``by_month`` there is a row per check and ``month`` of trade_date;
+    months without rows to judge may be missing.
+    """
     clock = ts_ntz(as_of or now())
     by_name = {name: df.withColumn("as_of", clock) for name, df in by_name.items()}
+    by = [month_number("trade_date").alias("month")] if by_month else []
     parts, conditions = [], {}
 
     def result(check, failures: Column) -> Column:
@@ -84,19 +90,29 @@ def run_suite(declared: DataFrame, by_name: dict[str, DataFrame],
     def broken(check) -> Column:
         return F.count_if(F.expr(f"({check.row_filter}) AND NOT ({check.condition})"))
 
-    for check in declared.orderBy("check_id").collect():  # a maintained list, not data
+    for check in declared:
         if check.kind == "condition":
             conditions.setdefault(check.table_name, []).append(check)
         else:
             found = _violations(check, by_name[check.table_name], by_name)
-            parts.append(found.agg(F.array(result(check, F.count("*"))).alias("results")))
+            parts.append(found.groupBy(*by).agg(F.array(result(check, F.count("*"))).alias("results")))
     for name, own in conditions.items():
-        parts.append(by_name[name].agg(F.array(*[result(c, broken(c)) for c in own]).alias("results")))
+        parts.append(by_name[name].groupBy(*by).agg(F.array(*[result(c, broken(c)) for c in own]).alias("results")))
     # As one query, the checks of different tables run side by side.
-    report = reduce(DataFrame.union, parts).select(F.inline("results"))
-    status = (F.when(F.col("failures") == 0, "pass")
-              .when(F.col("severity") == "warn", "warning").otherwise("failure"))
-    return report.withColumn("status", status)
+    return reduce(DataFrame.union, parts).select(*(["month"] if by_month else []), F.inline("results"))
+
+
+def with_status(report: DataFrame) -> DataFrame:
+    """Each check's ``status``: pass, warning or failure."""
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass")
+                             .when(F.col("severity") == "warn", "warning").otherwise("failure"))
+
+
+def run_suite(declared: DataFrame, by_name: dict[str, DataFrame],
+              as_of: str | None = None) -> DataFrame:
+    """One row per declared check: check_id, table_name, severity, failures and status."""
+    suite = declared.orderBy("check_id").collect()  # a maintained list, not data
+    return with_status(check_results(suite, by_name, as_of))
 
 
 def tally(report: DataFrame) -> DataFrame:
