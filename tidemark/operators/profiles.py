@@ -29,10 +29,17 @@ def cent_mean_and_stddev(value: str) -> tuple[Column, Column]:
     result does not depend on the order rows reach an aggregate buffer; the
     only roundings are the final division and square root.
     """
+    return mean_and_stddev(*cent_sums(value))
+
+
+def cent_sums(value: str) -> tuple[Column, Column, Column]:
+    """Count, sum and sum of squares of a cent column, all exact, so partial ones can be added up."""
     c = to_cent_units(value)
-    n = F.count(c)
-    s = F.sum(c)
-    ss = F.sum(c.cast("decimal(38,0)") * c.cast("decimal(38,0)"))
+    return F.count(c), F.sum(c), F.sum(c.cast("decimal(38,0)") * c.cast("decimal(38,0)"))
+
+
+def mean_and_stddev(n: Column, s: Column, ss: Column) -> tuple[Column, Column]:
+    """Mean and sample standard deviation from the results of :func:`cent_sums`."""
     mean = s.cast("double") / (F.lit(100.0) * n)
     num = (n.cast("decimal(38,0)") * ss - s.cast("decimal(38,0)") * s.cast("decimal(38,0)"))
     var = num.cast("double") / (n.cast("double") * (n - 1).cast("double"))
