@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 from tidemark.workspace import shared_dir
 
 
+def in_ranges(df: DataFrame, order, part: str) -> DataFrame:
+    """``df`` dealt into ranges of ``order``, numbered by ``part`` in that order.
+
+    Rows equal in ``order`` share a range.  The ranges are checkpointed, since
+    their limits must not change while they are read twice.
+    """
+    shared_dir(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def last_before(df: DataFrame, order, value: Column, name: str = "before",
                 including_row: bool = False) -> DataFrame:
     """``df`` with the last non-null ``value`` among the rows before each row.
@@ -21,13 +31,10 @@ def last_before(df: DataFrame, order, value: Column, name: str = "before",
     (of equal ones, either may come first); nulls come first.  With
     ``including_row`` a row's own value counts as well.  The first rows get null.
     To keep several series apart, start ``order`` with their key, put the key
-    into the value and compare it afterwards.  Ranges are checkpointed, since
-    their limits must not change while they are read twice.
+    into the value and compare it afterwards.
     """
-    shared_dir(df.sparkSession)
     order, held, part = list(order), f"__{name}", f"__part_{name}"
-    ranged = (df.withColumn(held, value).repartitionByRange(*order)
-              .withColumn(part, F.spark_partition_id()).checkpoint(eager=True))
+    ranged = in_ranges(df.withColumn(held, value), order, part)
     so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if including_row else -1)
     # One row per range, however many rows the table has.
