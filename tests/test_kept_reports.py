@@ -7,7 +7,7 @@ import pytest
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 from tidemark import schemas
 from tidemark.operators.profiles import profile_table
-from tidemark.plans import incremental, kept_reports, kept_reports_sql
+from tidemark.plans import incremental, kept_reports, kept_reports_sql, reports, rsi_sql
 from tidemark.plans.reports import performance_by_regime_of
 from tidemark.workspace import new_workspace
 
@@ -48,3 +48,9 @@ def test_only_written_months_are_summarised(spark):
     mart.merge(bars((2, 4, "b", 8.0, "elevated"), (1, 3, "a", 2.5, "normal")))
     assert partials.refresh() == [202501, 202502]
     reports_agree()
+
+
+def test_signal_report_is_sorted(spark):
+    rows = reports.stress_signal_report(spark, data_dir("sf0.001")).collect()
+    assert rows == sorted(rows, key=lambda r: (-r.trade_date.toordinal(), r.ticker)) and len(rows) > 0
+    assert len(rows) == len(duck_rows(rsi_sql.STRESS_SIGNALS, data_dir("sf0.001")))

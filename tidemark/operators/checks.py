@@ -9,8 +9,6 @@ aggregates and anti-joins.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,13 +114,3 @@ def enforce_contract(df: DataFrame, declared: T.StructType, not_null, table_name
             raise ContractError(f"{table_name}: NULLs in " + ", ".join(
                 f"{r['column_name']} ({r['null_rows']})" for r in broken))
     return counts
-
-
-@dataclass
-class Check:
-    """A declared check: a name, the table it guards, a severity and its violations."""
-    name: str
-    table: str
-    violations: DataFrame
-    severity: str = "error"
-    tags: dict = field(default_factory=dict)

@@ -18,6 +18,7 @@ from tidemark.plans import regimes, rsi
 from tidemark.plans import settings
 from tidemark.plans.regimes import latest_of, load_inputs, mart_of, periods_of
 from tidemark.sources import tables
+from tidemark.workspace import new_workspace
 
 PREVIEW_ORDER = ("trade_date", "ticker", "loaded_at", "open", "high", "low", "close", "volume")
 
@@ -134,6 +135,18 @@ def newest_first(report: DataFrame) -> DataFrame:
     return report.orderBy(F.col("trade_date").desc(), "ticker")
 
 
+def stress_signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals on elevated and crisis days as a table for reading, newest day first.
+
+    The signals are stored before they are sorted, so that sampling them for
+    the sort doesn't compute every RSI twice.
+    """
+    path = new_workspace(spark, "stress_signals")
+    signals = stress_signals(spark, data_dir)
+    signals.write.parquet(path)
+    return newest_first(spark.read.schema(signals.schema).parquet(path))
+
+
 def signal_counts_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bars carry each RSI signal in each regime (NULL regime included).
 
