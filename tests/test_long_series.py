@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+from decimal import Decimal as D
 
 import pytest
 
+from tidemark.operators.indicators import wilder_step
 from tidemark.operators.intervals import overlap_join
 from tidemark.operators.runs import long_run_ids, run_ids
 
@@ -45,3 +47,30 @@ def test_overlapping_intervals_between_moments(spark, closed, kind):
                       if k and k == key and t is not None and a <= t and (b is None or t < b or (closed and t == b)))
     assert sorted((r.point, r.interval) for r in got.collect()) == expected
     assert "NestedLoop" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_smoothing_goes_on_across_batches_in_one_sort(spark):
+    from tidemark.plans import rsi
+    days = [(dt.date(2020, 1, 1) + dt.timedelta(day), ticker, D(40 + day * (7 + n) % 11), None)
+            for n, ticker in enumerate(("AB1", "CD2", "EF3")) for day in range(60)]
+    latest = spark.createDataFrame(days, "trade_date date, ticker string, close decimal(18,2), loaded_at timestamp_ntz")
+    smoothed = rsi.smoothed_of(latest)
+    plan = smoothed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Exchange hashpartitioning") == 1
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        rows = smoothed.orderBy("ticker", "rn").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    cents = {(r.ticker, r.rn): r for r in rows}
+    assert len(cents) == 180
+    for (ticker, rn), r in cents.items():
+        if rn < 14:
+            assert r.wilder_gain is None and r.wilder_loss is None
+        elif rn == 14:
+            assert (r.wilder_gain, r.wilder_loss) == (r.sma_gain, r.sma_loss)
+        else:
+            before = cents[ticker, rn - 1]
+            assert r.wilder_gain * 100 == wilder_step(int(before.wilder_gain * 100), int(r.gain * 100))
+            assert r.wilder_loss * 100 == wilder_step(int(before.wilder_loss * 100), int(r.loss * 100))

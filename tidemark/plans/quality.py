@@ -40,7 +40,7 @@ def suite_tables(spark: SparkSession, raw: DataFrame, index_raw: DataFrame, thre
     daily = regimes.daily_regimes_of(versioned)
     series = stored("series", ind.wilder_smooth(
         rsi.sma_of(rsi.price_changes_of(latest)),
-        keep=("trade_date", "period_check", "close", "delta", "loaded_at")))
+        keep=("trade_date", "period_check", "close", "delta", "loaded_at"), order="trade_date"))
     if mart is None:
         mart = stored("mart", regimes.mart_rows(latest, regimes.periods_of(index_raw, thresholds)))
     return {

@@ -17,7 +17,8 @@ from tidemark.workspace import new_workspace
 
 def full_series(latest: DataFrame, period: int = settings.RSI_PERIOD) -> DataFrame:
     smoothed = ind.wilder_smooth(rsi.sma_of(rsi.price_changes_of(latest, period), period),
-                                 period=period, keep=("trade_date", "period_check", "close"))
+                                 period=period, keep=("trade_date", "period_check", "close"),
+                                 order="trade_date")
     return st.series_rows(smoothed)
 
 
