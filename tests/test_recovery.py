@@ -142,6 +142,16 @@ def test_stream_reads_an_ordinary_drop_folder(spark, tmp_path):
         or spark.read.parquet(f"{tmp_path}/raw").count() == 2
 
 
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    folder, seen = tmp_path / "drop" / "stocks", []
+    folder.mkdir(parents=True)
+    for day in range(1, 10):  # made-up landed files
+        (folder / f"eod_{day}.csv").write_text(f"Date,Ticker,Close\n2026-01-0{day},A,1\n")
+    jobs.run_to_end(landing.stream_landed_files(spark, str(tmp_path / "drop")),
+                    lambda lines, _: seen.append(lines.select("file_name").distinct().count()), f"{tmp_path}/progress")
+    assert seen == [9]
+
+
 def test_an_odd_file_never_stops_a_load(spark):
     # Made-up files: one never closes a quote, with much text behind it.
     good = "Date,Ticker,Open,High,Low,Close,Volume\n2025-01-02,AB1,1,1,1,1,5\n"
