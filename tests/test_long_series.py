@@ -5,10 +5,13 @@ import random
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators.indicators import wilder_step
 from tidemark.operators.intervals import overlap_join
+from tidemark.operators.rsi_state import extend_series, series_state
 from tidemark.operators.runs import long_run_ids, run_ids
+from tidemark.plans.rsi_state import full_series
 
 
 @pytest.mark.parametrize("labels", [["x"], ["x", "y", None], ["x"] * 60 + ["y", None], [None]])
@@ -74,3 +77,15 @@ def test_smoothing_goes_on_across_batches_in_one_sort(spark):
             before = cents[ticker, rn - 1]
             assert r.wilder_gain * 100 == wilder_step(int(before.wilder_gain * 100), int(r.gain * 100))
             assert r.wilder_loss * 100 == wilder_step(int(before.wilder_loss * 100), int(r.loss * 100))
+
+
+def test_saved_state_is_one_row_per_ticker_and_not_one_per_bar(spark):
+    days = [(dt.date(2025, 1, 1) + dt.timedelta(day), f"T{n}", D(40 + day * (7 + n) % 11), None)
+            for n in range(5) for day in range(40)]
+    latest = spark.createDataFrame(days, "trade_date date, ticker string, close decimal(18,2), loaded_at timestamp_ntz")
+    series = full_series(latest).checkpoint()
+    cut = dt.date(2025, 1, 21)
+    more = extend_series(latest, series_state(series.filter(F.col("trade_date") < cut)))
+    assert sorted(more.collect()) == sorted(series.filter(F.col("trade_date") >= cut).collect())
+    plan = more._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroups" not in plan and not [line for line in plan.split("\n") if "Join" in line and "recent_gains" in line]
