@@ -190,3 +190,18 @@ def test_files_split_into_blocks_give_the_records_of_whole_files(spark, tmp_path
         spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert rows(landing.read_records(spark, f"{tmp_path}/stocks", "q*.csv")) == [r for r in rows(whole) if r[0][0] == "q"]
+
+
+def test_bar_history_reads_each_micro_batch_once(spark):
+    handler = jobs.BarHistoryHandler(spark, new_workspace(spark, "history"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for load in (1, 2):
+        bars = [(dt.date(2025, 1, day), "AB1", 9.0, 9.0, 9.0, 9.0, 5.0, dt.datetime(2025, 2, load)) for day in range(1, 11)]
+        handler(spark.createDataFrame(bars, schemas.RAW_BARS).mapInArrow(counted, schemas.RAW_BARS), load)
+    assert read.value == 20 and handler.history.read().count() == 20

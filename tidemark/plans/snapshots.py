@@ -71,7 +71,7 @@ def merge_bar_loads(history: KeyedTable, loads: DataFrame) -> None:
 
     The stored versions of the affected keys are loads too: they are replayed
     together with the new ones, so late loads find their place and a repeated
-    run changes nothing.
+    run changes nothing.  ``loads`` is read several times, so it should be stored.
     """
     keys = ["trade_date", "ticker"]
     if history.exists():
@@ -82,7 +82,7 @@ def merge_bar_loads(history: KeyedTable, loads: DataFrame) -> None:
         loads = newest_per_key(old.unionByName(loads), (*keys, "loaded_at"),
                                DELIVERY_TIE_ORDER).select(*BAR_COLUMNS)
     versions = replay_history(loads, keys, "loaded_at").select(*BAR_COLUMNS, "valid_from", "valid_to")
-    history.merge(versions.checkpoint(eager=True))
+    history.merge(versions)
 
 
 def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
