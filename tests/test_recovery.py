@@ -205,3 +205,11 @@ def test_bar_history_reads_each_micro_batch_once(spark):
         bars = [(dt.date(2025, 1, day), "AB1", 9.0, 9.0, 9.0, 9.0, 5.0, dt.datetime(2025, 2, load)) for day in range(1, 11)]
         handler(spark.createDataFrame(bars, schemas.RAW_BARS).mapInArrow(counted, schemas.RAW_BARS), load)
     assert read.value == 20 and handler.history.read().count() == 20
+
+
+def test_exported_files_are_no_larger_than_a_task_can_read(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 40)
+    path = new_workspace(spark, "csv")
+    csv_files.write_csv(spark.range(100).coalesce(1), path)
+    rows = csv_files.read_csv(spark, path, spark.range(1).schema)
+    assert len(rows.inputFiles()) == 3 and rows.count() == 100

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 #: Stands for a quoted empty field while reading, which would else become NULL.
 _EMPTY = "\u0001empty\u0001"
+#: Most rows in one written file.
+FILE_ROWS = 500_000
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -16,9 +18,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Text holding a comma, quote or line break is quoted, surrounding spaces
     are kept, doubles keep every digit and timestamps keep microseconds, so
-    the files read back exactly.
+    the files read back exactly.  Quoted line breaks mean that one task must
+    read a whole file, so a file has at most ``FILE_ROWS`` rows.
     """
-    (df.write.mode("overwrite").option("header", True).option("nullValue", "")
+    (df.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", FILE_ROWS).option("nullValue", "")
      .option("escape", '"').option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TS_FORMAT).option("escapeQuotes", True)
