@@ -89,3 +89,16 @@ def test_saved_state_is_one_row_per_ticker_and_not_one_per_bar(spark):
     assert sorted(more.collect()) == sorted(series.filter(F.col("trade_date") >= cut).collect())
     plan = more._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapGroups" not in plan and not [line for line in plan.split("\n") if "Join" in line and "recent_gains" in line]
+
+
+def test_series_in_whole_cents_need_three_passes_and_equal_those_in_decimals(spark):
+    from tidemark.operators import indicators as ind
+    from tidemark.plans import rsi
+    days = [(dt.date(2025, 1, 1) + dt.timedelta(day), f"T{n}", D(4000 + day * (7 + n) % 1101) / 100, None)
+            for n in range(3) for day in range(40)]
+    latest = spark.createDataFrame(days, "trade_date date, ticker string, close decimal(18,2), loaded_at timestamp_ntz")
+    in_decimals = ind.rsi_rows(ind.wilder_smooth(rsi.sma_of(rsi.price_changes_of(latest)), order="trade_date"))
+    in_cents = rsi.rsi_of(latest)
+    assert in_cents.schema == in_decimals.schema and sorted(in_cents.collect()) == sorted(in_decimals.collect())
+    plan = in_cents._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 3

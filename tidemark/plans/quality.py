@@ -38,9 +38,8 @@ def suite_tables(spark: SparkSession, raw: DataFrame, index_raw: DataFrame, thre
     latest = regimes.latest_of(raw, as_of)
     versioned = stored("index", regimes.index_with_versions(index_raw, thresholds))
     daily = regimes.daily_regimes_of(versioned)
-    series = stored("series", ind.wilder_smooth(
-        rsi.sma_of(rsi.price_changes_of(latest)),
-        keep=("trade_date", "period_check", "close", "delta", "loaded_at"), order="trade_date"))
+    series = stored("series", rsi.in_decimals(rsi.smoothed_in_cents(
+        latest, keep=("trade_date", "period_check", "close", "delta", "loaded_at"))))
     if mart is None:
         mart = stored("mart", regimes.mart_rows(latest, regimes.periods_of(index_raw, thresholds)))
     return {

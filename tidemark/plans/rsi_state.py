@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.literals import ts_ntz
-from tidemark.operators import indicators as ind
 from tidemark.operators import rsi_state as st
 from tidemark.operators.merge import merge_upsert
 from tidemark.plans import rsi, settings
@@ -16,10 +15,7 @@ from tidemark.workspace import new_workspace
 
 
 def full_series(latest: DataFrame, period: int = settings.RSI_PERIOD) -> DataFrame:
-    smoothed = ind.wilder_smooth(rsi.sma_of(rsi.price_changes_of(latest, period), period),
-                                 period=period, keep=("trade_date", "period_check", "close"),
-                                 order="trade_date")
-    return st.series_rows(smoothed)
+    return st.series_rows(rsi.smoothed_in_cents(latest, period, ("trade_date", "close")))
 
 
 def resume(spark: SparkSession, raw: DataFrame, folder: str, run: int,
