@@ -52,6 +52,15 @@ def test_rsi_one_sided_series(spark, step, expect):
     assert (row["sma_rs"], row["sma_rsi"], row["wilder_rs"], row["wilder_rsi"]) == expect
 
 
+def test_series_take_the_close_of_the_newest_bar_without_its_other_values(spark):
+    early, late = T(2024, 6, 1), T(2024, 6, 2)
+    raw = bars(spark, [(D(2024, 1, 1), "ABC", 5.0, 9.0, 1.0, close, volume, at) for close, volume, at in [
+        (8.0, 1.0, early), (6.0, 900.0, late), (7.0, 2.0, late), (7.0, 1.0, late)]])
+    closes = regimes.latest_closes_of(raw)
+    assert [tuple(r) for r in closes.collect()] == [(D(2024, 1, 1), "ABC", Decimal("7.00"), late)]
+    assert closes.collect() == regimes.latest_of(raw).select(*closes.columns).collect()
+
+
 def test_regime_boundaries_and_interval_tagging(spark):
     thr = spark.createDataFrame(
         [(1, "initial", 12, 20, 30, D(2024, 11, 1), None), (2, "updated", 15, 18, 28, D(2024, 11, 15), "x")],

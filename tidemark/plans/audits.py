@@ -125,7 +125,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_gold_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema check and NULL counts of the nine declared gold not-null constraints."""
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
-    facts = rsi.rsi_of(regimes.latest_of(raw, settings.CLEAN_AS_OF))
+    facts = rsi.rsi_of(regimes.latest_closes_of(raw, settings.CLEAN_AS_OF))
     mart = mart_of(raw, index_raw, thresholds, as_of=settings.CLEAN_AS_OF)
     a = checks.enforce_contract(facts, schemas.RSI_FACT, schemas.RSI_FACT_NOT_NULL,
                                 "rsi_fact", mode="warn")
