@@ -134,3 +134,12 @@ def test_daily_build_rerun_changes_nothing(spark):
     for key in [("merge", "regime_mart"), ("merge", "rsi_fact"), ("snapshot", "regime_history"),
                 ("snapshot", "bar_history")]:
         assert first[key] == second[key]
+
+
+def test_daily_build_smooths_the_series_once(spark, monkeypatch):
+    from tidemark.operators import indicators
+    from tidemark.plans import daily
+    smooth, calls = indicators.wilder_smooth, []
+    monkeypatch.setattr(indicators, "wilder_smooth", lambda *a, **k: calls.append(1) or smooth(*a, **k))
+    steps = {(r["step"], r["target"]): r["rows"] for r in daily.daily_build(spark, data_dir("sf0.001")).collect()}
+    assert len(calls) == 1 and steps[("merge", "rsi_fact")] > 0

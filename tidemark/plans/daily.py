@@ -80,15 +80,16 @@ def run_daily(spark: SparkSession, lines: DataFrame, raw_bar_paths: list[str],
     mart = incremental.mart_table(spark, f"{folder}/gold/regime_mart")
     incremental.extend_mart(mart, raw, index_raw, thresholds, as_of)
     steps.append(("merge", "regime_mart", mart.read().count()))
+    checked = new_workspace(spark, "daily_checks")
+    series = quality.stored_series(spark, raw, checked, as_of)
     facts = incremental.rsi_table(spark, f"{folder}/gold/rsi_fact")
     if facts.exists():
-        incremental.extend_rsi(facts, raw, as_of)
+        incremental.extend_rsi(facts, raw, as_of, series=series)
     else:
-        incremental.refresh_rsi(facts, raw, as_of)
+        incremental.refresh_rsi(facts, raw, as_of, series)
     steps.append(("merge", "rsi_fact", facts.read().count()))
 
-    built = quality.suite_tables(spark, raw, index_raw, thresholds, new_workspace(spark, "daily_checks"),
-                                 as_of, mart.read(), facts.read())
+    built = quality.suite_tables(spark, raw, index_raw, thresholds, checked, as_of, mart.read(), facts.read(), series)
     monthly = MonthlyChecks(spark, f"{folder}/check_results", {"regime_mart_full": mart, "rsi_fact_full": facts})
     gold = monthly.refresh(declared, as_of)
     others = declared.join(F.broadcast(gold.select("check_id")), "check_id", "left_anti").select(*declared.columns)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.literals import ts_ntz
 from tidemark.operators import checks
+from tidemark.operators import indicators as ind
 from tidemark.operators.merge import KeyedTable, after_high_water, within_lookback
 from tidemark.operators.profiles import profile_increment
 from tidemark.plans import regimes, rsi, settings
@@ -63,18 +64,29 @@ def extend_mart(table: KeyedTable, raw: DataFrame, index_raw: DataFrame,
     table.merge(batch)
 
 
-def refresh_rsi(table: KeyedTable, raw: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Full refresh of the RSI table; refuses NULL keys or a changed schema."""
-    facts = rsi.rsi_of(regimes.latest_of(raw, as_of))
+def _facts(raw: DataFrame, as_of: str | None, series: DataFrame | None) -> DataFrame:
+    return rsi.rsi_of(regimes.latest_closes_of(raw, as_of)) if series is None else ind.rsi_rows(series, settings.RSI_PERIOD)
+
+
+def refresh_rsi(table: KeyedTable, raw: DataFrame, as_of: str | None = None,
+                series: DataFrame | None = None) -> DataFrame:
+    """Full refresh of the RSI table; refuses NULL keys or a changed schema.
+
+    ``series`` are the smoothed series of ``raw`` where they are stored already.
+    """
+    facts = _facts(raw, as_of, series)
     return _publish(table, facts, schemas.RSI_FACT, schemas.RSI_FACT_NOT_NULL, "rsi_fact",
                     "error")
 
 
 def extend_rsi(table: KeyedTable, raw: DataFrame, as_of: str | None = None,
-               lookback_days: int = settings.RSI_LOOKBACK_DAYS) -> None:
-    """Recompute RSI on full history, then merge the look-back window and later rows."""
+               lookback_days: int = settings.RSI_LOOKBACK_DAYS, series: DataFrame | None = None) -> None:
+    """Recompute RSI on full history, then merge the look-back window and later rows.
+
+    ``series`` are the smoothed series of ``raw`` where they are stored already.
+    """
     hw = table.high_water()
-    facts = rsi.rsi_of(regimes.latest_of(raw, as_of))
+    facts = _facts(raw, as_of, series)
     table.merge(within_lookback(facts, hw, lookback_days))
 
 

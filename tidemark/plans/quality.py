@@ -22,26 +22,33 @@ from tidemark.sources import tables
 from tidemark.workspace import new_workspace
 
 
+def _stored(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_series(spark: SparkSession, raw: DataFrame, folder: str, as_of: str | None = None) -> DataFrame:
+    """The smoothed series of all tickers, stored in ``folder``, with the columns that the suite checks."""
+    return _stored(spark, f"{folder}/series", rsi.in_decimals(rsi.smoothed_in_cents(
+        regimes.latest_closes_of(raw, as_of), keep=("trade_date", "period_check", "close", "delta", "loaded_at"))))
+
+
 def suite_tables(spark: SparkSession, raw: DataFrame, index_raw: DataFrame, thresholds: DataFrame,
                  folder: str, as_of: str | None = None, mart: DataFrame | None = None,
-                 facts: DataFrame | None = None) -> dict[str, DataFrame]:
+                 facts: DataFrame | None = None, series: DataFrame | None = None) -> dict[str, DataFrame]:
     """The tables of the suite by name.
 
-    ``mart`` and ``facts`` are the stored gold tables; where they are missing,
-    they are built and stored in ``folder``.  Of the silver tables only the
+    ``mart`` and ``facts`` are the stored gold tables and ``series`` the
+    :func:`stored_series`; where they are missing, they are built and stored in
+    ``folder``.  Of the silver tables only the
     smoothed series and the short index are stored, since many checks read them.
     """
-    def stored(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
-    latest = regimes.latest_of(raw, as_of)
-    versioned = stored("index", regimes.index_with_versions(index_raw, thresholds))
+    versioned = _stored(spark, f"{folder}/index", regimes.index_with_versions(index_raw, thresholds))
     daily = regimes.daily_regimes_of(versioned)
-    series = stored("series", rsi.in_decimals(rsi.smoothed_in_cents(
-        latest, keep=("trade_date", "period_check", "close", "delta", "loaded_at"))))
+    if series is None:
+        series = stored_series(spark, raw, folder, as_of)
     if mart is None:
-        mart = stored("mart", regimes.mart_rows(latest, regimes.periods_of(index_raw, thresholds)))
+        mart = _stored(spark, f"{folder}/mart", regimes.mart_of(raw, index_raw, thresholds, as_of=as_of))
     return {
         "clean_bars": regimes.clean_of(raw, as_of),
         "price_changes": series.select(*rsi.PRICE_CHANGE_COLUMNS),
