@@ -62,10 +62,10 @@ def calibrated_bounds(readings: DataFrame, group: str, value: str, low: float =
 def calibrated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI signals with overbought and oversold bounds of their own in each regime."""
     raw, index_raw, thresholds = load_inputs(spark, data_dir)
-    latest = regimes.latest_of(raw, settings.CLEAN_AS_OF).checkpoint(eager=True)
-    mart = regimes.mart_rows(latest, regimes.periods_of(index_raw, thresholds)).select("trade_date", "ticker", "regime")
-    readings = rsi.rsi_of(latest).select("trade_date", "ticker", "sma_rsi").join(mart, ["trade_date", "ticker"])
-    readings = readings.checkpoint(eager=True)
+    facts = rsi.rsi_of(regimes.latest_closes_of(raw, settings.CLEAN_AS_OF)).select("trade_date", "ticker", "sma_rsi")
+    # The regime follows from the date alone, so the readings need no join with the bars.
+    readings = interval_join(facts, regimes.periods_of(index_raw, thresholds), on="trade_date", start="start_date",
+                             end="end_date", carry=["regime"], how="left").checkpoint(eager=True)
     bounds = calibrated_bounds(readings, "regime", "sma_rsi").withColumnRenamed("regime", "_regime")
     signal = (F.when(F.col("sma_rsi") > F.col("high_bound"), "Overbought")
               .when(F.col("sma_rsi") < F.col("low_bound"), "Oversold").otherwise("Neutral"))
