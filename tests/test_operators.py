@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import history, merge
+from tidemark.operators import cleaning, history, merge
 from tidemark.operators.cleaning import clean_bars, conform_bars, rejected_bars
 from tidemark.operators.rsi_state import extend_series, rsi_from_series, series_state
 from tidemark.plans import regimes, rsi, rsi_state
@@ -61,6 +61,25 @@ def test_series_take_the_close_of_the_newest_bar_without_its_other_values(spark)
     assert closes.collect() == regimes.latest_of(raw).select(*closes.columns).collect()
 
 
+def test_newest_closes_need_one_shuffle_and_no_sort_of_what_a_task_reads(spark):
+    raw = series(spark, [float(x) for x in range(30)])
+    plan = rsi.sma_of(rsi.price_changes_of(regimes.latest_closes_of(raw)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Aggregate" not in plan and plan.count("Sort [") == 1
+
+
+def test_often_sent_tickers_are_collapsed_to_the_same_closes(spark):
+    """The deliveries are made up: ties of the load time, revised closes, a lower-case and a missing ticker."""
+    rows = [(D(2024, 1, 1 + i % 9), ticker, 5.0, 9.0, 1.0, 2.0 + i * 7 % 5, 1.0, T(2024, 6, 1 + i * 3 % 4))
+            for ticker, n in (("ABC", 90), ("abc", 20), (None, 95), ("DEF", 9)) for i in range(n)]
+    raw = bars(spark, rows)
+    assert cleaning.frequent_values(raw, "ticker", 20) == ["ABC"]
+    clean = regimes.clean_of(raw)
+    want = sorted(regimes.latest_of(raw).select("trade_date", "ticker", "close", "loaded_at").collect())
+    assert len(want) == 27
+    for often in ([], ["ABC"], ["ABC", "abc", "DEF"]):
+        assert sorted(cleaning.latest_closes(clean, often).collect()) == want
+
+
 def test_regime_boundaries_and_interval_tagging(spark):
     thr = spark.createDataFrame(
         [(1, "initial", 12, 20, 30, D(2024, 11, 1), None), (2, "updated", 15, 18, 28, D(2024, 11, 15), "x")],
