@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 from tidemark import schemas
-from tidemark.plans import (drop_folder, exports, incremental, market_risk, market_risk_sql, quality, regimes,
-                            settings, studies, studies_sql, thresholds)
+from tidemark.plans import (audits, drop_folder, exports, incremental, market_risk, market_risk_sql, quality, regimes,
+                            reports, settings, studies, studies_sql, thresholds)
 from tidemark.sources import csv_files
 from tidemark.workspace import new_workspace
 
@@ -27,6 +27,13 @@ def test_studies_match_reference_sql(spark, scale):
         assert_same_rows(spark_rows(job(spark, folder)), duck_rows(sql, folder))
 
 
+@pytest.mark.parametrize("job", [studies.rsi_signal_returns, reports.stress_signals, audits.rsi_range_violations])
+def test_jobs_on_signals_shuffle_the_bars_once_by_ticker(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(ticker") == 1
+    assert "SortMergeJoin" not in plan and "hashpartitioning(trade_date" not in plan
+
+
 def test_repair_brings_the_mart_to_the_full_result(spark):
     folder = data_dir("sf0.001")
     inputs = regimes.load_inputs(spark, folder)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import indicators as ind
+from tidemark.operators.intervals import interval_join
 from tidemark.operators.sizing import bounded_broadcast
 from tidemark.plans import regimes, rsi, settings
 from tidemark.sources import tables
@@ -33,15 +35,17 @@ def gaps_of(latest: DataFrame) -> DataFrame:
     return steps.filter("missing_days > 0")
 
 
-def signal_returns(mart: DataFrame, signals: DataFrame, horizons=HORIZONS) -> DataFrame:
+def returns_after(series: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """A series of closes in whole cents with the return over its next rows, ``later_<h>`` for each horizon."""
+    rows = Window.partitionBy("ticker").orderBy("trade_date")
+    close = F.col("close") / F.lit(100.0)
+    return series.select("*", *[(F.lead(close, h).over(rows) / close - 1).alias(f"later_{h}") for h in horizons])
+
+
+def signal_returns(rated: DataFrame, horizons=HORIZONS) -> DataFrame:
     """Mean return and share of rises over the next rows of a ticker, by regime and signal."""
-    series = Window.partitionBy("ticker").orderBy("trade_date")
-    close = F.col("close").cast("double")
-    later = [F.struct(F.lit(h).alias("horizon"), (F.lead(close, h).over(series) / close - 1).alias("r"))
-             for h in horizons]
-    rows = mart.select(*KEYS, "regime", F.array(*later).alias("later"))
-    rated = rows.join(signals.filter(F.col("sma_rsi").isNotNull()).select(*KEYS, "signal"), KEYS)
-    returns = rated.select("regime", "signal", F.inline("later")).filter(F.col("r").isNotNull())
+    later = [F.struct(F.lit(h).alias("horizon"), F.col(f"later_{h}").alias("r")) for h in horizons]
+    returns = rated.select("regime", "signal", F.inline(F.array(*later))).filter(F.col("r").isNotNull())
     return returns.groupBy("regime", "signal", "horizon").agg(
         F.count("*").alias("signals"), F.avg("r").alias("avg_return"),
         F.avg((F.col("r") > 0).cast("double")).alias("share_up"))
@@ -75,8 +79,20 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rsi_signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How prices moved after each RSI signal in each regime."""
-    return signal_returns(regimes.regime_mart(spark, data_dir), rsi.rsi_signals(spark, data_dir))
+    """How prices moved after each RSI signal in each regime.
+
+    Closes, signals and later returns come from one series, and the regime
+    follows from the date, so no bars have to be joined with each other.
+    """
+    raw, index_raw, thresholds = regimes.load_inputs(spark, data_dir)
+    later = tuple(f"later_{h}" for h in HORIZONS)
+    averages = returns_after(rsi.averages_in_cents(regimes.latest_closes_of(raw, settings.CLEAN_AS_OF)))
+    smoothed = ind.wilder_smooth(averages, period=settings.RSI_PERIOD, keep=("trade_date", "period_check", *later),
+                                 order="trade_date")
+    facts = ind.rsi_rows(smoothed, settings.RSI_PERIOD, extra=later).filter(F.col("sma_rsi").isNotNull())
+    rated = interval_join(facts.withColumn("signal", ind.label_signal()), regimes.periods_of(index_raw, thresholds),
+                          on="trade_date", start="start_date", end="end_date", carry=["regime"], how="left")
+    return signal_returns(rated)
 
 
 def benchmark_beta_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
